@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kobo.functions.calendar import sale_date
 from kobo.operators.versions import current_sales
+from kobo.session import ship_package
 from kobo.sources.sheets import Sheets
 
 _PAIR_SCHEMA = "product_a long, product_b long, baskets long"
@@ -68,6 +69,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
 
 def frequent_product_pairs(spark: SparkSession, tables_dir: str, min_baskets: int = 5) -> DataFrame:
     """Product pairs bought together by one distributor on one day in enough baskets."""
+    ship_package(spark)
     sales = current_sales(Sheets(spark, tables_dir).transactions,
                           ["transaction_date", "distributor_id", "product_id"])
     baskets = sales.where(
