@@ -57,6 +57,9 @@ class SnapshotTable:
     def committed_units(self) -> DataFrame:
         return self.log().where(F.col("unit").isNotNull()).select("unit").distinct()
 
+    def has_unit(self, unit: str) -> bool:
+        return self.log().where(F.col("unit") == unit).limit(1).count() > 0
+
     def commit(self, rows: DataFrame, units: list[str] | None = None) -> int:
         """Write ``rows`` as the next snapshot, then record the units it covers."""
         version, _ = self.head()
