@@ -48,7 +48,8 @@ def with_reasons(transactions: DataFrame, products: DataFrame,
 
 def split_invalid(spark: SparkSession, transactions: DataFrame, products: DataFrame,
                   distributors: DataFrame, out_root: str) -> tuple[str, str]:
-    """Write passing rows and failing rows (with reasons) in one pass; returns both folders.
+    """Write passing rows and failing rows (with reasons) in one pass into the new folder
+    ``out_root``; returns both folders.
 
     The rows are written once, partitioned by verdict, so the input is read a single time and
     passing plus quarantined rows always equal the input rows.
@@ -56,7 +57,7 @@ def split_invalid(spark: SparkSession, transactions: DataFrame, products: DataFr
     rows = with_reasons(transactions, products, distributors).withColumn(
         "verdict", F.when(F.size("reasons") > 0, "quarantined").otherwise("valid")
     )
-    rows.write.mode("overwrite").partitionBy("verdict").parquet(out_root)
+    rows.write.mode("errorifexists").partitionBy("verdict").parquet(out_root)
     return os.path.join(out_root, "verdict=valid"), os.path.join(out_root, "verdict=quarantined")
 
 

@@ -1,10 +1,21 @@
-"""Catalog tables and views: the raw, staging and mart databases."""
+"""Catalog tables and views: the raw, staging and mart databases.
+
+A table is replaced by writing its new rows to a fresh folder under the warehouse and then
+pointing the catalog entry at that folder. The previous folder is left in place, so a write
+that fails part way leaves the table exactly as it was, and nothing outside the new folder is
+ever deleted; old versions can be expired by whatever retention the warehouse uses.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kobo.session import run_id
+
 RAW, STAGING, MART = "raw", "staging", "mart"
 
 
@@ -12,15 +23,20 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
-def overwrite_table(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
-    """Replace a catalog table with ``rows``, schema included; adds no index column.
+def warehouse_dir(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
 
-    The table is written as Parquet under the warehouse folder. Views over it resolve by name
-    at query time, so they stay valid after the replacement.
-    """
+def overwrite_table(spark: SparkSession, rows: DataFrame, database: str, table: str) -> str:
+    """Replace a catalog table with ``rows``, schema included; adds no index column."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
-    rows.write.mode("overwrite").format("parquet").saveAsTable(name)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    location = os.path.join(warehouse_dir(spark), f"{database}.db", table,
+                            f"v{stamp}-{run_id()}")
+    rows.write.mode("errorifexists").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
     return name
 
 

@@ -47,12 +47,13 @@ class SnapshotTable:
             return 0, None
         return int(latest["version"]), latest["snapshot"]
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, schema: T.StructType | None = None, part: str | None = None) -> DataFrame | None:
+        """The latest committed snapshot (or one named part of it); None before any commit."""
         _, snapshot = self.head()
         if snapshot is None:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(snapshot)
+        return reader.parquet(os.path.join(snapshot, part) if part else snapshot)
 
     def committed_units(self) -> DataFrame:
         return self.log().where(F.col("unit").isNotNull()).select("unit").distinct()
@@ -60,12 +61,17 @@ class SnapshotTable:
     def has_unit(self, unit: str) -> bool:
         return self.log().where(F.col("unit") == unit).limit(1).count() > 0
 
-    def commit(self, rows: DataFrame, units: list[str] | None = None) -> int:
-        """Write ``rows`` as the next snapshot, then record the units it covers."""
+    def commit(self, rows: DataFrame | dict[str, DataFrame], units: list[str] | None = None) -> int:
+        """Write ``rows`` (or several named parts) as the next snapshot, then record the units
+        it covers. Parts of one snapshot become visible together."""
         version, _ = self.head()
         version += 1
         snapshot = os.path.join(self.root, f"v{version:08d}-{run_id()}")
-        rows.write.mode("errorifexists").parquet(snapshot)
+        if isinstance(rows, dict):
+            for part, frame in rows.items():
+                frame.write.mode("errorifexists").parquet(os.path.join(snapshot, part))
+        else:
+            rows.write.mode("errorifexists").parquet(snapshot)
         entries = [(version, snapshot, u) for u in (units or [None])]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append") \
             .json(self.log_path)

@@ -7,9 +7,10 @@ idempotently: a replayed micro-batch is recognised by its id and skipped, so no
 or applied twice across restarts.
 
 * current state: each micro-batch is merged into a stored current-state table.
-* daily region revenue: per-sale state (applyInPandasWithState) remembers the counted
-  version of every sale and emits exact revenue and line deltas when a newer version
-  arrives; deltas are added to a small (region, day) table.
+* daily region revenue: a stored table remembers the counted contribution of every sale;
+  each micro-batch joins its newest versions against it and adds the exact revenue and line
+  deltas to a small (region, day) table. All of it runs in the JVM; a per-sale Python state
+  function was measured far slower for the same result.
 * late-row quarantine: stateless routing into two file sinks, each exactly-once.
 * export monitor: a windowed streaming aggregation per hour and workbook.
 """
@@ -17,20 +18,16 @@ or applied twice across restarts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from kobo.functions.calendar import days_between, sale_date
 from kobo.functions.values import canonical
-from kobo.operators.versions import is_returned
+from kobo.operators.versions import is_returned, latest_versions
 from kobo.plans.analytics import UNKNOWN, distributor_regions
 from kobo.plans.current_state import merge_into
-from kobo.session import run_id, ship_package, work_folder
+from kobo.session import run_id, work_folder
 from kobo.sources.sheets import TRANSACTIONS, read_sheet
 from kobo.sources.snapshots import SnapshotTable
 
@@ -86,93 +83,101 @@ def streaming_upsert_transactions(spark: SparkSession, tables_dir: str,
 
 # Daily region revenue ----------------------------------------------------------------------
 
-_DELTA_SCHEMA = "region string, sale_date date, revenue_units long, lines long"
-_STATE_SCHEMA = ("ord_at long, ord_file string, ord_row long, region string, "
-                 "sale_date date, revenue_units long, counted boolean")
+_CONTRIBUTION_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("extracted_at", T.TimestampNTZType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("source_row", T.LongType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("revenue", T.DecimalType(20, 4)),
+    T.StructField("counted", T.BooleanType()),
+])
 _AGGREGATE_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("sale_date", T.DateType()),
     T.StructField("revenue", T.DecimalType(38, 4)),
     T.StructField("n_lines", T.LongType()),
 ])
-# Revenue travels through the per-sale state as whole ten-thousandths of a naira, exactly
-# the scale-4 decimal of the staged money columns, so retractions cancel exactly.
-_UNITS = 10_000
-
-
-def _contribution_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                         state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["ord_at", "source_file", "source_row"], kind="stable")
-    best = rows.iloc[-1]
-    newest = (int(best["ord_at"]), str(best["source_file"]), int(best["source_row"]))
-    out = []
-    if state.exists:
-        old = state.get
-        if newest <= (old[0], old[1], old[2]):
-            return
-        if old[6]:
-            out.append((old[3], old[4], -int(old[5]), -1))
-    counted = bool(best["counted"])
-    units = 0 if pd.isna(best["revenue_units"]) else int(best["revenue_units"])
-    day = None if pd.isna(best["sale_date"]) else best["sale_date"]
-    if counted:
-        out.append((best["region"], day, units, 1))
-    state.update((newest[0], newest[1], newest[2], best["region"], day, units, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["region", "sale_date", "revenue_units", "lines"])
-
-
-def region_revenue_deltas(rows: DataFrame, distributors: DataFrame) -> DataFrame:
-    """Streaming (region, day, revenue, lines) deltas: a sale's counted contribution is
-    added when it first appears and replaced when a newer version of it arrives."""
-    labelled = rows.join(distributor_regions(distributors), "distributor_id", "left").select(
-        "transaction_id", "source_file", "source_row",
-        F.unix_micros(F.col("extracted_at").cast("timestamp")).alias("ord_at"),
+_ORDER = ("extracted_at", "source_file", "source_row")
+
+
+def contributions(rows: DataFrame, distributors: DataFrame) -> DataFrame:
+    """What the current version of each sale adds to the daily region totals."""
+    latest = latest_versions(rows.select(
+        "transaction_id", *_ORDER, "distributor_id", "transaction_date", "revenue_ngn",
+        "transaction_status"))
+    labelled = latest.join(distributor_regions(distributors), "distributor_id", "left")
+    return labelled.select(
+        "transaction_id", *_ORDER,
         F.coalesce(F.col("region"), F.lit(UNKNOWN)).alias("region"),
         sale_date().alias("sale_date"),
-        (F.col("revenue_ngn").cast("decimal(20,4)") * _UNITS).cast("long").alias("revenue_units"),
+        F.col("revenue_ngn").cast("decimal(20,4)").alias("revenue"),
         (~is_returned() & F.col("transaction_date").isNotNull()).alias("counted"),
     )
-    return labelled.groupBy("transaction_id").applyInPandasWithState(
-        _contribution_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
+
+
+def revenue_deltas(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Changes to (region, day) totals when ``incoming`` contributions meet the stored ones:
+    a newer version adds its contribution and takes back the one it replaces."""
+    signed = ["region", "sale_date", "revenue", "n_lines"]
+    if stored is None:
+        added = incoming.where("counted").select(
+            "region", "sale_date", "revenue", F.lit(1).cast("long").alias("n_lines"))
+        return added
+    old = stored.select("transaction_id", F.struct(*_ORDER).alias("_old_order"),
+                        F.col("region").alias("_old_region"),
+                        F.col("sale_date").alias("_old_day"),
+                        F.col("revenue").alias("_old_revenue"),
+                        F.col("counted").alias("_old_counted"))
+    joined = incoming.join(old, "transaction_id", "left")
+    newer = joined.where(F.col("_old_order").isNull()
+                         | (F.struct(*_ORDER) > F.col("_old_order")))
+    added = newer.where("counted").select(
+        "region", "sale_date", "revenue", F.lit(1).cast("long").alias("n_lines"))
+    taken = newer.where(F.coalesce(F.col("_old_counted"), F.lit(False))).select(
+        F.col("_old_region").alias("region"), F.col("_old_day").alias("sale_date"),
+        (-F.col("_old_revenue")).alias("revenue"), F.lit(-1).cast("long").alias("n_lines"))
+    return added.select(*signed).unionByName(taken.select(*signed))
 
 
 def start_daily_region_revenue(rows: DataFrame, distributors: DataFrame, table_root: str,
                                checkpoint: str, available_now: bool = True):
+    """Keep running daily revenue per region. Each micro-batch's newest versions are compared
+    with the stored contribution of every sale; the exact revenue and line deltas are added
+    to the (region, day) totals, and both tables are committed in one snapshot, so a replayed
+    or restarted batch is applied exactly once."""
     spark = rows.sparkSession
-    ship_package(spark)
     table = SnapshotTable(spark, table_root)
     label = os.path.basename(checkpoint.rstrip("/"))
 
-    def apply_deltas(deltas: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         unit = f"{label}:{batch_id}"
         if table.has_unit(unit):
             return
-        change = deltas.select(
-            "region", "sale_date",
-            (F.col("revenue_units").cast("decimal(38,4)") / _UNITS).cast("decimal(38,4)")
-            .alias("revenue"),
-            F.col("lines").alias("n_lines"))
-        stored = table.read(_AGGREGATE_SCHEMA)
-        merged = change if stored is None else stored.unionByName(change)
-        totals = merged.groupBy("region", "sale_date").agg(
+        incoming = contributions(batch, distributors)
+        stored = table.read(_CONTRIBUTION_SCHEMA, "contributions")
+        totals = table.read(_AGGREGATE_SCHEMA, "totals")
+        deltas = revenue_deltas(incoming, stored)
+        merged = deltas if totals is None else totals.unionByName(deltas)
+        new_totals = merged.groupBy("region", "sale_date").agg(
             F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-            F.sum("n_lines").alias("n_lines")).where(F.col("n_lines") != 0)
-        table.commit(totals, [unit])
+            F.sum("n_lines").cast("long").alias("n_lines")).where(F.col("n_lines") != 0)
+        state = incoming if stored is None else stored.unionByName(incoming)
+        table.commit({"contributions": latest_versions(state), "totals": new_totals}, [unit])
 
-    writer = region_revenue_deltas(rows, distributors).writeStream.foreachBatch(apply_deltas) \
-        .option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_daily_region_revenue(spark: SparkSession, table_root: str) -> DataFrame:
-    stored = SnapshotTable(spark, table_root).read(_AGGREGATE_SCHEMA)
+    stored = SnapshotTable(spark, table_root).read(_AGGREGATE_SCHEMA, "totals")
     if stored is None:
         stored = spark.createDataFrame([], _AGGREGATE_SCHEMA)
-    return stored.select("region", "sale_date", F.col("revenue").cast("double").alias("revenue"),
+    revenue = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
+    return stored.select("region", "sale_date", revenue.alias("revenue"),
                          "n_lines")
 
 

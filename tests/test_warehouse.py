@@ -37,9 +37,11 @@ def test_refresh_is_repeatable_and_strict_mode_fails(spark, small_dir):
 
 def test_views_survive_overwrite_and_table_schema_is_replaced(spark, small_dir):
     warehouse.publish_staging_views(spark, small_dir)
-    spark.sql("DROP TABLE IF EXISTS raw.raw_products")
-    spark.createDataFrame([(1, "x")], "other long, extra string").write.mode("overwrite") \
-        .saveAsTable("raw.raw_products")
+    from kobo.sources.catalog import overwrite_table
+
+    overwrite_table(spark, spark.createDataFrame([(1, "x")], "other long, extra string"),
+                    "raw", "raw_products")
+    assert spark.table("raw.raw_products").columns == ["other", "extra"]
     back = warehouse.overwrite_products(spark, small_dir)
     assert back.columns == ["product_id", "product_name", "category", "unit_price_ngn",
                             "unit_cost_ngn", "pack_size", "is_active"]
