@@ -10,17 +10,20 @@ changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kobo.functions.calendar import month_start
 from kobo.operators.versions import current_sales as current_sales_of
 from kobo.operators.versions import drop_exact_copies, latest_versions
 from kobo.session import run_id, work_folder
 from kobo.sources.sheets import TRANSACTIONS, Sheets
+from kobo.sources.month_partitions import MonthPartitionedFolder
 from kobo.sources.snapshots import SnapshotTable
 
 CURRENT_SALES_COLUMNS = (
@@ -107,29 +110,19 @@ def partitioned_sales_rows(transactions: DataFrame) -> DataFrame:
                        month_start("transaction_date").alias("sale_month"))
 
 
-def _partitioned_schema():
-    from pyspark.sql import types as T
-    fields = [f for f in TRANSACTIONS.fields if f.name in PARTITIONED_SALES_COLUMNS]
-    by_name = {f.name: f for f in fields}
+def _partitioned_schema() -> T.StructType:
+    by_name = {f.name: f for f in TRANSACTIONS.fields}
     return T.StructType([by_name[c] for c in PARTITIONED_SALES_COLUMNS]
                         + [T.StructField("sale_month", T.DateType(), True)])
 
 
-def read_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_partitioned_schema()).parquet(folder)
+def sales_folder(spark: SparkSession, folder: str) -> MonthPartitionedFolder:
+    """The month-partitioned folder of current sale lines at ``folder``."""
+    return MonthPartitionedFolder(spark, folder, _partitioned_schema(), "sale_month")
 
 
-def write_sales_by_month(rows: DataFrame, folder: str, months_only: bool = False) -> None:
-    """Write rows partitioned by sale_month. ``months_only`` replaces just the months present
-    in ``rows`` (dynamic partition overwrite) and leaves every other month untouched.
-
-    The rebalance hint lets adaptive execution split a large month over several tasks and
-    pack small months together, so file sizes stay even whatever the skew between months.
-    """
-    writer = rows.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
-    if months_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder)
+def read_partitioned_sales(spark: SparkSession, folder: str, months: list | None = None) -> DataFrame:
+    return sales_folder(spark, folder).read(months)
 
 
 def _partition_folder(spark: SparkSession, tables_dir: str, folder: str | None) -> str:
@@ -141,17 +134,23 @@ def _partition_folder(spark: SparkSession, tables_dir: str, folder: str | None)
 
 def write_partitioned_sales(spark: SparkSession, tables_dir: str,
                             folder: str | None = None) -> DataFrame:
-    """Write current sale lines to a folder partitioned by sale month and read it back."""
+    """Write current sale lines to a folder partitioned by sale month and read it back.
+
+    Every month is written as a new version and the folder's manifest switches to it, which
+    replaces the earlier contents for readers without deleting any file.
+    """
     folder = _partition_folder(spark, tables_dir, folder)
-    write_sales_by_month(partitioned_sales_rows(Sheets(spark, tables_dir).transactions), folder)
+    sales_folder(spark, folder).write_all(
+        partitioned_sales_rows(Sheets(spark, tables_dir).transactions))
     return read_partitioned_sales(spark, folder)
 
 
 def replace_month(spark: SparkSession, tables_dir: str, folder: str, month: str) -> None:
-    """Recompute one sale month from the transactions and overwrite only its partition."""
+    """Recompute one sale month from the transactions and replace only that month."""
+    chosen = dt.date.fromisoformat(month)
     rows = partitioned_sales_rows(Sheets(spark, tables_dir).transactions)
-    chosen = rows.where(F.col("sale_month") == F.lit(month).cast("date"))
-    write_sales_by_month(chosen, folder, months_only=True)
+    sales_folder(spark, folder).replace_months(
+        rows.where(F.col("sale_month") == F.lit(chosen)), [chosen])
 
 
 def replace_month_partition(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -159,8 +158,8 @@ def replace_month_partition(spark: SparkSession, tables_dir: str, folder: str |
     """Rebuild one month of the partitioned sales folder; builds the folder first if new."""
     if folder is None:
         folder = _partition_folder(spark, tables_dir, None)
-        write_sales_by_month(partitioned_sales_rows(Sheets(spark, tables_dir).transactions),
-                             folder)
+        sales_folder(spark, folder).write_all(
+            partitioned_sales_rows(Sheets(spark, tables_dir).transactions))
     replace_month(spark, tables_dir, folder, month)
     return read_partitioned_sales(spark, folder)
 

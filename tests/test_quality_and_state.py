@@ -1,5 +1,8 @@
 """Checks, header rules, current state and data-quality jobs against reference SQL."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,12 +74,17 @@ def test_replace_month_keeps_other_partitions(spark, small_dir, scratch):
 
     folder = f"{scratch}/by_month"
     current_state.write_partitioned_sales(spark, small_dir, folder=folder)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/*.parquet")}
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/v=*/*.parquet")}
     current_state.replace_month_partition(spark, small_dir, folder=folder, month="2024-08-01")
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/*.parquet")}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/v=*/*.parquet")}
     untouched = {p for p in before if "sale_month=2024-08-01" not in p}
     assert untouched and all(after.get(p) == before[p] for p in untouched)
+    current_state.replace_month_partition(spark, small_dir, folder=folder, month="2024-08-01")
     one_month = current_state.read_partitioned_sales(spark, folder).where("sale_month = '2024-08-01'")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        one_month.explain()
+    assert "PartitionFilters: [isnotnull(sale_month" in plan.getvalue()
     _, expected = duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL
                               + " WHERE sale_month = DATE '2024-08-01'")
     assert_same_rows(one_month.collect(), expected)
