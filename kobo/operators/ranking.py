@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kobo.session import checkpoint_root
+
 
 def top_k(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows in ``order``; Spark plans this as a bounded top-k per task."""
@@ -21,10 +23,14 @@ def running_total(rows: DataFrame, order: list[Column], value: str,
     A window without a partition would pull every row into one task. Instead the rows are
     range-partitioned and sorted by ``order``; each partition's count and sum become a small
     table of offsets (one row per partition), and positions and sums inside a partition are
-    computed with a window partitioned by partition index. ``value`` should be an exact type
+    computed with a window partitioned by partition index. The sorted rows are checkpointed to
+    the shared checkpoint folder with their partition index. ``value`` should be an exact type
     (decimal or integer) so that the result does not depend on the partitioning.
     """
-    ordered = rows.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(rows.sparkSession)
+    # The partition index is stored with the rows, so both uses below see the same ranges
+    # even if the sort were computed twice or after a lost executor.
+    ordered = rows.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     per_part = ordered.groupBy("_part").agg(
         F.count("*").alias("_n"), F.sum(value).alias("_sum")
     )
