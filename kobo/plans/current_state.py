@@ -3,9 +3,9 @@
 Exports repeat rows (a workbook read twice) and re-export sales with changed status,
 quantity and amounts. The current version of a sale has the greatest
 (extracted_at, source_file, source_row). Merging is a latest-version aggregate over the
-stored state plus the new rows; because that choice is a maximum over a total order, any
-batch split or order of merges gives the same table, and merging the same rows again
-changes nothing.
+affected part of the stored state plus the new rows; because that choice is a maximum over
+a total order, any batch split or order of merges gives the same table, and merging the
+same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from kobo.operators.versions import drop_exact_copies, latest_versions
 from kobo.session import run_id, work_folder
 from kobo.sources.sheets import TRANSACTIONS, Sheets
 from kobo.sources.month_partitions import MonthPartitionedFolder
-from kobo.sources.snapshots import SnapshotTable
 
 CURRENT_SALES_COLUMNS = (
     "transaction_id", "transaction_date", "product_id", "distributor_id", "salesperson_id",
@@ -38,12 +37,43 @@ PARTITIONED_SALES_COLUMNS = (
 )
 
 
-def merge_into(table: SnapshotTable, incoming: DataFrame, units: list[str] | None = None) -> int:
-    """Merge export rows into a stored current-state table: newer versions replace older
-    ones, new sales are inserted, nothing is deleted. Returns the committed version."""
-    stored = table.read(TRANSACTIONS)
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    return table.commit(latest_versions(rows), units)
+class CurrentStateTable:
+    """The stored current version of every sale, partitioned by sale month.
+
+    A merge looks up which months hold earlier versions of the incoming sales (reading only
+    the id column, the month being a partition value), then rewrites just those months and
+    the months of the incoming rows; every other month keeps its files. Exports mostly
+    concern recent sales, so a merge's cost follows the months it touches rather than the
+    size of the table. Each merge is committed with the units of work it covers, and a unit
+    already committed is skipped, so replays apply nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = T.StructType(TRANSACTIONS.fields + [T.StructField("sale_month", T.DateType())])
+        self.spark = spark
+        self.folder = MonthPartitionedFolder(spark, root, schema, "sale_month")
+
+    def merge(self, incoming: DataFrame, units: list[str] | None = None) -> None:
+        if units and all(self.folder.has_unit(u) for u in units):
+            return
+        rows = incoming.select(*TRANSACTIONS.fieldNames()).withColumn(
+            "sale_month", month_start("transaction_date"))
+        stored = self.folder.read()
+        ids = rows.select("transaction_id").distinct()
+        earlier = stored.select("transaction_id", "sale_month").join(ids, "transaction_id",
+                                                                     "left_semi")
+        # One row per month at most: the list of months to rewrite is small.
+        touched = [r[0] for r in rows.select("sale_month").union(earlier.select("sale_month"))
+                   .distinct().collect()]
+        before = self.folder.read(touched)
+        merged = latest_versions(before.unionByName(rows))
+        self.folder.replace_months(merged, touched, units)
+
+    def committed_units(self) -> DataFrame:
+        return self.folder.committed_units()
+
+    def read(self) -> DataFrame:
+        return self.folder.read().select(*TRANSACTIONS.fieldNames())
 
 
 def _state_folder(spark: SparkSession, kind: str, state_root: str | None) -> str:
@@ -53,9 +83,9 @@ def _state_folder(spark: SparkSession, kind: str, state_root: str | None) -> str
 def upsert_transactions(spark: SparkSession, tables_dir: str,
                         state_root: str | None = None) -> DataFrame:
     """Merge all export rows into the stored current-state table and return the table."""
-    table = SnapshotTable(spark, _state_folder(spark, "current_state", state_root))
-    merge_into(table, Sheets(spark, tables_dir).transactions)
-    return table.read(TRANSACTIONS)
+    table = CurrentStateTable(spark, _state_folder(spark, "current_state", state_root))
+    table.merge(Sheets(spark, tables_dir).transactions)
+    return table.read()
 
 
 def incremental_load_transactions(spark: SparkSession, tables_dir: str,
@@ -68,7 +98,7 @@ def incremental_load_transactions(spark: SparkSession, tables_dir: str,
     or nothing and a rerun skips committed workbooks. ``max_commits`` stops early, which is
     how a partial run is simulated. A run with no new workbooks changes nothing.
     """
-    table = SnapshotTable(spark, _state_folder(spark, "incremental_state", state_root))
+    table = CurrentStateTable(spark, _state_folder(spark, "incremental_state", state_root))
     transactions = Sheets(spark, tables_dir).transactions
     pending = (
         transactions.select("source_file").distinct()
@@ -83,12 +113,9 @@ def incremental_load_transactions(spark: SparkSession, tables_dir: str,
         if max_commits is not None and commits >= max_commits:
             break
         group = names[start:start + files_per_commit]
-        merge_into(table, transactions.where(F.col("source_file").isin(group)), group)
+        table.merge(transactions.where(F.col("source_file").isin(group)), group)
         commits += 1
-    result = table.read(TRANSACTIONS)
-    if result is None:
-        return spark.createDataFrame([], TRANSACTIONS)
-    return result
+    return table.read()
 
 
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ class MonthPartitionedFolder:
         current = self.manifest.read(_MANIFEST)
         return current if current is not None else self.spark.createDataFrame([], _MANIFEST)
 
+    def has_unit(self, unit: str) -> bool:
+        return self.manifest.has_unit(unit)
+
+    def committed_units(self) -> DataFrame:
+        return self.manifest.committed_units()
+
     def _write_version(self, rows: DataFrame) -> tuple[str, DataFrame]:
         version = f"r{run_id()}"
         tagged = rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(version))
@@ -47,22 +53,23 @@ class MonthPartitionedFolder:
             .withColumn("v", F.lit(version))
         return version, months
 
-    def write_all(self, rows: DataFrame) -> None:
+    def write_all(self, rows: DataFrame, units: list[str] | None = None) -> None:
         """Make ``rows`` the whole content: every month points at the new version."""
         _, months = self._write_version(rows)
-        self.manifest.commit(months)
+        self.manifest.commit(months, units)
 
-    def replace_months(self, rows: DataFrame, months: list) -> None:
-        """Make ``rows`` the content of ``months``; all other months keep their files."""
+    def replace_months(self, rows: DataFrame, months: list, units: list[str] | None = None) -> None:
+        """Make ``rows`` the content of ``months`` (a month without rows disappears); all other
+        months keep their files."""
         _, written = self._write_version(rows)
-        chosen = self.spark.createDataFrame([(m,) for m in months], "month date")
-        kept = self._current().join(chosen, "month", "left_anti")
-        self.manifest.commit(kept.unionByName(written))
+        current = self._current()
+        kept = current.where(~_in_months(F.col("month"), months))
+        self.manifest.commit(kept.unionByName(written), units)
 
     def read(self, months: list | None = None) -> DataFrame:
         entries = self._current()
         if months is not None:
-            entries = entries.where(F.col("month").isin(months))
+            entries = entries.where(_in_months(F.col("month"), months))
         # The manifest has one row per month, so listing it on the driver is cheap.
         paths = [
             os.path.join(self.folder,
@@ -75,3 +82,13 @@ class MonthPartitionedFolder:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(full).option("basePath", self.folder).parquet(*paths)
         return rows.select(*self.schema.fieldNames())
+
+
+def _in_months(column, months: list):
+    """``column`` is one of ``months``; a None in the list matches the NULL month. Never
+    NULL itself, so its negation keeps the NULL month."""
+    dated = [m for m in months if m is not None]
+    test = F.coalesce(column.isin(dated), F.lit(False)) if dated else F.lit(False)
+    if any(m is None for m in months):
+        test = test | column.isNull()
+    return test

@@ -6,7 +6,7 @@ a restarted query resumes after the last committed micro-batch, and writes its r
 idempotently: a replayed micro-batch is recognised by its id and skipped, so no row is lost
 or applied twice across restarts.
 
-* current state: each micro-batch is merged into a stored current-state table.
+* current state: each micro-batch is merged into the month-partitioned current-state table.
 * daily region revenue: a stored table remembers the counted contribution of every sale;
   each micro-batch joins its newest versions against it and adds the exact revenue and line
   deltas to a small (region, day) table. All of it runs in the JVM; a per-sale Python state
@@ -26,7 +26,7 @@ from kobo.functions.calendar import days_between, sale_date
 from kobo.functions.values import canonical
 from kobo.operators.versions import is_returned, latest_versions
 from kobo.plans.analytics import UNKNOWN, distributor_regions
-from kobo.plans.current_state import merge_into
+from kobo.plans.current_state import CurrentStateTable
 from kobo.session import run_id, work_folder
 from kobo.sources.sheets import TRANSACTIONS, read_sheet
 from kobo.sources.snapshots import SnapshotTable
@@ -57,13 +57,11 @@ def start_current_state(rows: DataFrame, state_root: str, checkpoint: str,
                         available_now: bool = True):
     """Merge each micro-batch into the current-state table stored at ``state_root``."""
     spark = rows.sparkSession
-    table = SnapshotTable(spark, state_root)
+    table = CurrentStateTable(spark, state_root)
     label = os.path.basename(checkpoint.rstrip("/"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = f"{label}:{batch_id}"
-        if not table.has_unit(unit):
-            merge_into(table, batch, [unit])
+        table.merge(batch, [f"{label}:{batch_id}"])
 
     writer = rows.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -78,7 +76,7 @@ def streaming_upsert_transactions(spark: SparkSession, tables_dir: str,
     state = os.path.join(root, "table")
     _run_to_end(start_current_state(export_stream(spark, tables_dir), state,
                                     os.path.join(root, "checkpoint")))
-    return SnapshotTable(spark, state).read(TRANSACTIONS)
+    return CurrentStateTable(spark, state).read()
 
 
 # Daily region revenue ----------------------------------------------------------------------

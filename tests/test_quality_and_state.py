@@ -56,14 +56,14 @@ def test_incremental_load_resumes_after_stops(spark, mid_dir, scratch):
 
 def test_upsert_is_idempotent_and_order_free(spark, small_dir, scratch):
     from kobo.sources.sheets import Sheets
-    from kobo.sources.snapshots import SnapshotTable
 
     t = Sheets(spark, small_dir).transactions
-    table = SnapshotTable(spark, f"{scratch}/upsert")
+    table = current_state.CurrentStateTable(spark, f"{scratch}/upsert")
     late, early = t.where(F.col("extracted_at") >= "2024-06-01"), t.where(F.col("extracted_at") < "2024-06-01")
-    current_state.merge_into(table, late)
-    current_state.merge_into(table, early)
-    current_state.merge_into(table, t)
+    table.merge(late, ["late"])
+    table.merge(early, ["early"])
+    table.merge(t, ["late"])
+    table.merge(t)
     _, expected = duckdb_rows(small_dir, current_state.LATEST_VERSIONS_SQL)
     assert_same_rows(table.read().collect(), expected)
 
@@ -88,3 +88,24 @@ def test_replace_month_keeps_other_partitions(spark, small_dir, scratch):
     _, expected = duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL
                               + " WHERE sale_month = DATE '2024-08-01'")
     assert_same_rows(one_month.collect(), expected)
+
+
+def test_merge_rewrites_only_touched_months(spark, small_dir, scratch):
+    import glob
+
+    from kobo.sources.sheets import Sheets
+
+    t = Sheets(spark, small_dir).transactions
+    table = current_state.CurrentStateTable(spark, f"{scratch}/months")
+    table.merge(t, ["all"])
+    before = set(glob.glob(f"{scratch}/months/sale_month=*/v=*"))
+    # A re-export of August 2024 sales with a later export time.
+    august = t.where("transaction_date >= '2024-08-01' AND transaction_date < '2024-09-01'") \
+        .withColumn("extracted_at", F.col("extracted_at") + F.expr("INTERVAL 400 DAYS"))
+    table.merge(august, ["august"])
+    added = set(glob.glob(f"{scratch}/months/sale_month=*/v=*")) - before
+    assert [p.split("/")[-2] for p in added] == ["sale_month=2024-08-01"]
+    current = {r["transaction_id"]: r["extracted_at"] for r in table.read().collect()}
+    moved = {r["transaction_id"]: r["extracted_at"] for r in august.collect()}
+    assert all(current[k] == v for k, v in moved.items())
+    assert len(current) == t.select("transaction_id").distinct().count()

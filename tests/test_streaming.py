@@ -56,9 +56,9 @@ def test_streams_survive_restarts(spark, small_dir, scratch):
                   exports.start_export_monitor(rows, monitor, os.path.join(scratch, "ck_monitor"))):
             q.awaitTermination()
             assert q.exception() is None
-    from kobo.sources.snapshots import SnapshotTable
+    from kobo.plans.current_state import CurrentStateTable
 
-    assert_same_rows(SnapshotTable(spark, state).read().collect(),
+    assert_same_rows(CurrentStateTable(spark, state).read().collect(),
                      duckdb_rows(small_dir, LATEST_VERSIONS_SQL)[1])
     assert_same_rows(exports.read_daily_region_revenue(spark, revenue).collect(),
                      duckdb_rows(small_dir, exports.DAILY_REGION_REVENUE_SQL)[1])
