@@ -21,8 +21,11 @@ from kobo.session import run_id
 from kobo.sources.snapshots import SnapshotTable
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# One row per month: the version folder holding it (NULL when the month has no rows) and,
+# for folders derived from another one, the source version it was computed from.
 _MANIFEST = T.StructType([T.StructField("month", T.DateType()),
-                          T.StructField("v", T.StringType())])
+                          T.StructField("v", T.StringType()),
+                          T.StructField("source", T.StringType())])
 
 
 class MonthPartitionedFolder:
@@ -50,7 +53,7 @@ class MonthPartitionedFolder:
         tagged.hint("rebalance", self.column).write.mode("append") \
             .partitionBy(self.column, "v").parquet(self.folder)
         months = rows.select(F.col(self.column).alias("month")).distinct() \
-            .withColumn("v", F.lit(version))
+            .withColumn("v", F.lit(version)).withColumn("source", F.lit(None).cast("string"))
         return version, months
 
     def write_all(self, rows: DataFrame, units: list[str] | None = None) -> None:
@@ -66,8 +69,24 @@ class MonthPartitionedFolder:
         kept = current.where(~_in_months(F.col("month"), months))
         self.manifest.commit(kept.unionByName(written), units)
 
+    def entries(self) -> dict:
+        """month -> (version folder or None, source version); one entry per month."""
+        return {m: (v, src) for m, v, src in self._current().collect()}
+
+    def set_derived_months(self, rows: DataFrame, sources: dict) -> None:
+        """Replace the months in ``sources`` (month -> source version) with ``rows`` computed
+        from those source versions; a month without rows is recorded as empty, and a source of
+        None removes the month."""
+        version, written = self._write_version(rows)
+        with_rows = {r[0] for r in written.select("month").collect()}
+        entries = [(m, version if m in with_rows else None, src)
+                   for m, src in sources.items() if src is not None]
+        changed = self.spark.createDataFrame(entries, _MANIFEST)
+        kept = self._current().where(~_in_months(F.col("month"), list(sources)))
+        self.manifest.commit(kept.unionByName(changed))
+
     def read(self, months: list | None = None) -> DataFrame:
-        entries = self._current()
+        entries = self._current().where(F.col("v").isNotNull())
         if months is not None:
             entries = entries.where(_in_months(F.col("month"), months))
         # The manifest has one row per month, so listing it on the driver is cheap.
@@ -75,7 +94,7 @@ class MonthPartitionedFolder:
             os.path.join(self.folder,
                          f"{self.column}={m.isoformat() if m is not None else _NULL_PARTITION}",
                          f"v={v}")
-            for m, v in entries.collect()
+            for m, v, _ in entries.collect()
         ]
         full = T.StructType(self.schema.fields + [T.StructField("v", T.StringType())])
         if not paths:

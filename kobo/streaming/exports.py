@@ -7,10 +7,9 @@ idempotently: a replayed micro-batch is recognised by its id and skipped, so no
 or applied twice across restarts.
 
 * current state: each micro-batch is merged into the month-partitioned current-state table.
-* daily region revenue: a stored table remembers the counted contribution of every sale;
-  each micro-batch joins its newest versions against it and adds the exact revenue and line
-  deltas to a small (region, day) table. All of it runs in the JVM; a per-sale Python state
-  function was measured far slower for the same result.
+* daily region revenue: each micro-batch is merged into the month-partitioned current state
+  and the (region, day) totals of the months whose state changed are recomputed. All of it
+  runs in the JVM; a per-sale Python state function was measured far slower.
 * late-row quarantine: stateless routing into two file sinks, each exactly-once.
 * export monitor: a windowed streaming aggregation per hour and workbook.
 """
@@ -24,11 +23,12 @@ from pyspark.sql import types as T
 
 from kobo.functions.calendar import days_between, sale_date
 from kobo.functions.values import canonical
-from kobo.operators.versions import is_returned, latest_versions
+from kobo.operators.versions import is_returned
 from kobo.plans.analytics import UNKNOWN, distributor_regions
 from kobo.plans.current_state import CurrentStateTable
 from kobo.session import run_id, work_folder
 from kobo.sources.sheets import TRANSACTIONS, read_sheet
+from kobo.sources.month_partitions import MonthPartitionedFolder
 from kobo.sources.snapshots import SnapshotTable
 
 
@@ -81,88 +81,60 @@ def streaming_upsert_transactions(spark: SparkSession, tables_dir: str,
 
 # Daily region revenue ----------------------------------------------------------------------
 
-_CONTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("extracted_at", T.TimestampNTZType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("source_row", T.LongType()),
-    T.StructField("region", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("revenue", T.DecimalType(20, 4)),
-    T.StructField("counted", T.BooleanType()),
-])
-_AGGREGATE_SCHEMA = T.StructType([
+_TOTALS_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("sale_date", T.DateType()),
     T.StructField("revenue", T.DecimalType(38, 4)),
     T.StructField("n_lines", T.LongType()),
+    T.StructField("sale_month", T.DateType()),
 ])
-_ORDER = ("extracted_at", "source_file", "source_row")
 
 
-def contributions(rows: DataFrame, distributors: DataFrame) -> DataFrame:
-    """What the current version of each sale adds to the daily region totals."""
-    latest = latest_versions(rows.select(
-        "transaction_id", *_ORDER, "distributor_id", "transaction_date", "revenue_ngn",
-        "transaction_status"))
-    labelled = latest.join(distributor_regions(distributors), "distributor_id", "left")
-    return labelled.select(
-        "transaction_id", *_ORDER,
+def daily_region_totals(current: DataFrame, distributors: DataFrame) -> DataFrame:
+    """(region, day) revenue and lines over current sale versions, with their sale month."""
+    counted = current.where(~is_returned() & F.col("transaction_date").isNotNull())
+    labelled = counted.join(distributor_regions(distributors), "distributor_id", "left")
+    return labelled.groupBy(
         F.coalesce(F.col("region"), F.lit(UNKNOWN)).alias("region"),
-        sale_date().alias("sale_date"),
-        F.col("revenue_ngn").cast("decimal(20,4)").alias("revenue"),
-        (~is_returned() & F.col("transaction_date").isNotNull()).alias("counted"),
-    )
+        sale_date().alias("sale_date"), "sale_month",
+    ).agg(F.sum(F.col("revenue_ngn").cast("decimal(20,4)")).cast("decimal(38,4)").alias("revenue"),
+          F.count("*").alias("n_lines")).select(*_TOTALS_SCHEMA.fieldNames())
 
 
-def revenue_deltas(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Changes to (region, day) totals when ``incoming`` contributions meet the stored ones:
-    a newer version adds its contribution and takes back the one it replaces."""
-    signed = ["region", "sale_date", "revenue", "n_lines"]
-    if stored is None:
-        added = incoming.where("counted").select(
-            "region", "sale_date", "revenue", F.lit(1).cast("long").alias("n_lines"))
-        return added
-    old = stored.select("transaction_id", F.struct(*_ORDER).alias("_old_order"),
-                        F.col("region").alias("_old_region"),
-                        F.col("sale_date").alias("_old_day"),
-                        F.col("revenue").alias("_old_revenue"),
-                        F.col("counted").alias("_old_counted"))
-    joined = incoming.join(old, "transaction_id", "left")
-    newer = joined.where(F.col("_old_order").isNull()
-                         | (F.struct(*_ORDER) > F.col("_old_order")))
-    added = newer.where("counted").select(
-        "region", "sale_date", "revenue", F.lit(1).cast("long").alias("n_lines"))
-    taken = newer.where(F.coalesce(F.col("_old_counted"), F.lit(False))).select(
-        F.col("_old_region").alias("region"), F.col("_old_day").alias("sale_date"),
-        (-F.col("_old_revenue")).alias("revenue"), F.lit(-1).cast("long").alias("n_lines"))
-    return added.select(*signed).unionByName(taken.select(*signed))
-
-
-def start_daily_region_revenue(rows: DataFrame, distributors: DataFrame, table_root: str,
+def refresh_totals(state: CurrentStateTable, totals: MonthPartitionedFolder,
+                   distributors: DataFrame) -> None:
+    """Recompute the totals of every month whose current-state version changed since the
+    totals were last computed; other months keep their files."""
+    have = {m: v for m, (v, _) in state.folder.entries().items()}
+    done = {m: src for m, (_, src) in totals.entries().items()}
+    changed = {m: v for m, v in have.items() if done.get(m) != v}
+    changed.update({m: None for m in done if m not in have})
+    if not changed:
+        return
+    current = state.folder.read([m for m, v in changed.items() if v is not None])
+    totals.set_derived_months(daily_region_totals(current, distributors), changed)
+
+
+def _region_folders(spark: SparkSession, root: str):
+    state = CurrentStateTable(spark, os.path.join(root, "state"))
+    totals = MonthPartitionedFolder(spark, os.path.join(root, "totals"), _TOTALS_SCHEMA,
+                                    "sale_month")
+    return state, totals
+
+
+def start_daily_region_revenue(rows: DataFrame, distributors: DataFrame, root: str,
                                checkpoint: str, available_now: bool = True):
-    """Keep running daily revenue per region. Each micro-batch's newest versions are compared
-    with the stored contribution of every sale; the exact revenue and line deltas are added
-    to the (region, day) totals, and both tables are committed in one snapshot, so a replayed
-    or restarted batch is applied exactly once."""
+    """Keep running daily revenue per region. Each micro-batch is merged into the
+    month-partitioned current state; then the totals of the months whose state changed are
+    recomputed. Totals record the state version they were computed from, so a stop between
+    the two steps is repaired by the next batch and a replayed batch changes nothing."""
     spark = rows.sparkSession
-    table = SnapshotTable(spark, table_root)
+    state, totals = _region_folders(spark, root)
     label = os.path.basename(checkpoint.rstrip("/"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = f"{label}:{batch_id}"
-        if table.has_unit(unit):
-            return
-        incoming = contributions(batch, distributors)
-        stored = table.read(_CONTRIBUTION_SCHEMA, "contributions")
-        totals = table.read(_AGGREGATE_SCHEMA, "totals")
-        deltas = revenue_deltas(incoming, stored)
-        merged = deltas if totals is None else totals.unionByName(deltas)
-        new_totals = merged.groupBy("region", "sale_date").agg(
-            F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-            F.sum("n_lines").cast("long").alias("n_lines")).where(F.col("n_lines") != 0)
-        state = incoming if stored is None else stored.unionByName(incoming)
-        table.commit({"contributions": latest_versions(state), "totals": new_totals}, [unit])
+        state.merge(batch, [f"{label}:{batch_id}"])
+        refresh_totals(state, totals, distributors)
 
     writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -170,24 +142,21 @@ def start_daily_region_revenue(rows: DataFrame, distributors: DataFrame, table_r
     return writer.start()
 
 
-def read_daily_region_revenue(spark: SparkSession, table_root: str) -> DataFrame:
-    stored = SnapshotTable(spark, table_root).read(_AGGREGATE_SCHEMA, "totals")
-    if stored is None:
-        stored = spark.createDataFrame([], _AGGREGATE_SCHEMA)
+def read_daily_region_revenue(spark: SparkSession, root: str) -> DataFrame:
+    _, totals = _region_folders(spark, root)
+    stored = totals.read()
     revenue = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
-    return stored.select("region", "sale_date", revenue.alias("revenue"),
-                         "n_lines")
+    return stored.select("region", "sale_date", revenue.alias("revenue"), "n_lines")
 
 
 def streaming_daily_region_revenue(spark: SparkSession, tables_dir: str,
                                    root: str | None = None) -> DataFrame:
     """Stream the transactions into running daily revenue per distributor region."""
     root = _folders(spark, "daily_region_revenue", root)
-    table = os.path.join(root, "table")
     _run_to_end(start_daily_region_revenue(
-        export_stream(spark, tables_dir), read_sheet(spark, tables_dir, "distributors"), table,
+        export_stream(spark, tables_dir), read_sheet(spark, tables_dir, "distributors"), root,
         os.path.join(root, "checkpoint")))
-    return read_daily_region_revenue(spark, table)
+    return read_daily_region_revenue(spark, root)
 
 
 # Late-row quarantine ---------------------------------------------------------------------

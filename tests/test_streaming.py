@@ -64,3 +64,20 @@ def test_streams_survive_restarts(spark, small_dir, scratch):
                      duckdb_rows(small_dir, exports.DAILY_REGION_REVENUE_SQL)[1])
     assert_same_rows(exports.read_export_monitor(spark, monitor).collect(),
                      duckdb_rows(small_dir, exports.EXPORT_MONITOR_SQL)[1])
+
+
+def test_totals_are_repaired_after_a_stop(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from kobo.sources.sheets import Sheets
+
+    t = Sheets(spark, small_dir).transactions
+    distributors = read_sheet(spark, small_dir, "distributors")
+    state, totals = exports._region_folders(spark, scratch)
+    state.merge(t.where(F.col("extracted_at") < "2024-01-01"), ["first"])
+    exports.refresh_totals(state, totals, distributors)
+    state.merge(t.where(F.col("extracted_at") >= "2024-01-01"), ["second"])
+    # Stopped here: the second batch reached the state but not the totals.
+    exports.refresh_totals(state, totals, distributors)
+    assert_same_rows(exports.read_daily_region_revenue(spark, scratch).collect(),
+                     duckdb_rows(small_dir, exports.DAILY_REGION_REVENUE_SQL)[1])
