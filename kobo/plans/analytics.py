@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kobo.functions.calendar import month_start, quarter_start, sale_date
-from kobo.functions.values import canonical, money, ratio
+from kobo.functions.values import FALSE_WORDS, canonical, money, ratio
 from kobo.operators.ranking import running_total
 from kobo.operators.versions import current_sales, is_returned, latest_versions
 from kobo.sources.sheets import Sheets
@@ -473,6 +473,38 @@ def daily_revenue_anomalies(spark: SparkSession, tables_dir: str, min_days: int
                          z.alias("z_score")).where(F.col("z_score") > z_limit)
 
 
+
+def inactive_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current sales per month of products the catalogue marks inactive, to catch stale
+    catalogue flags (or sales that should not have happened)."""
+    s = Sheets(spark, tables_dir)
+    inactive = s.products.where(canonical("is_active").isin(*FALSE_WORDS)) \
+        .select("product_id", "product_name")
+    sales = _dated_sales(s, ["transaction_date", "product_id", "revenue_ngn"])
+    per_key = sales.groupBy("product_id", month_start().alias("month")).agg(
+        F.count("*").alias("n_lines"), _total(money("revenue_ngn")).alias("revenue"))
+    return per_key.join(inactive, "product_id").select(
+        "product_id", "product_name", "month", "n_lines", "revenue")
+
+
+def revenue_by_outlet_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, sale lines and buying distributors per outlet type and quarter."""
+    s = Sheets(spark, tables_dir)
+    sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"])
+    per_key = sales.groupBy("distributor_id", quarter_start().alias("quarter_start")).agg(
+        F.sum(money("revenue_ngn")).alias("revenue"), F.count("*").alias("n_lines"))
+    outlets = s.distributors.select("distributor_id",
+                                    canonical("outlet_type").alias("outlet_type"),
+                                    F.lit(True).alias("known")).distinct()
+    joined = per_key.join(outlets, "distributor_id", "left")
+    return joined.groupBy(
+        F.coalesce(F.col("outlet_type"), F.lit(UNKNOWN)).alias("outlet_type"), "quarter_start"
+    ).agg(
+        _total("revenue").alias("revenue"),
+        F.sum("n_lines").cast("long").alias("n_lines"),
+        F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("n_distributors"),
+    )
+
 # Reference SQL (DuckDB) over the sheet tables, used by the tests.
 _CURRENT = """
 WITH latest AS (
@@ -778,3 +810,23 @@ SELECT d.distributor_id, d.sale_date, d.revenue, st.mean_revenue,
 FROM d JOIN st ON d.distributor_id = st.distributor_id
 WHERE st.n >= 10 AND st.sd > 0 AND (d.revenue - st.mean_revenue) / st.sd > 3
 """
+
+
+INACTIVE_PRODUCT_SALES_SQL = _CURRENT + """
+SELECT s.product_id, p.product_name, CAST(date_trunc('month', s.transaction_date) AS DATE) AS month,
+       COUNT(*) AS n_lines, COALESCE(CAST(SUM(s.rev) AS DOUBLE), 0) AS revenue
+FROM sales s JOIN products p ON s.product_id = p.product_id
+WHERE lower(trim(p.is_active)) IN ('false', 'f', 'no', 'n', 'off', '0')
+GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_OUTLET_TYPE_SQL = _CURRENT + """
+, outlets AS (SELECT DISTINCT distributor_id, lower(trim(outlet_type)) AS outlet_type
+              FROM distributors)
+SELECT COALESCE(o.outlet_type, 'unknown') AS outlet_type,
+       CAST(date_trunc('quarter', s.transaction_date) AS DATE) AS quarter_start,
+       COALESCE(CAST(SUM(s.rev) AS DOUBLE), 0) AS revenue, COUNT(*) AS n_lines,
+       COUNT(DISTINCT o.distributor_id) AS n_distributors
+FROM sales s LEFT JOIN outlets o ON s.distributor_id = o.distributor_id
+GROUP BY 1, 2
+"""

@@ -96,6 +96,23 @@ def amount_arithmetic_check(spark: SparkSession, tables_dir: str,
                       | F.coalesce(F.abs("profit_gap") > tolerance, F.lit(False)))
 
 
+
+def discount_amount_check(spark: SparkSession, tables_dir: str,
+                          tolerance: float = 0.01) -> DataFrame:
+    """Sale lines whose discount amount is not quantity x unit price x discount % / 100."""
+    rows = Sheets(spark, tables_dir).transactions.select(
+        "source_file", "source_row", "transaction_id", "quantity", "unit_price_ngn",
+        "discount_pct", "discount_amount_ngn",
+    ).where(
+        F.col("quantity").isNotNull() & F.col("unit_price_ngn").isNotNull()
+        & F.col("discount_pct").isNotNull() & F.col("discount_amount_ngn").isNotNull()
+    ).distinct()
+    expected = F.col("quantity") * F.col("unit_price_ngn") * F.col("discount_pct") / 100.0
+    checked = rows.select("source_file", "source_row", "transaction_id",
+                          expected.alias("expected_discount"),
+                          (F.col("discount_amount_ngn") - expected).alias("discount_gap"))
+    return checked.where(F.abs("discount_gap") > tolerance)
+
 def _orphans(fact: DataFrame, key: str, dimension: DataFrame, dim_key: str,
              check: str) -> DataFrame:
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
@@ -330,3 +347,15 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+DISCOUNT_AMOUNT_CHECK_SQL = """
+WITH t AS (
+  SELECT DISTINCT source_file, source_row, transaction_id,
+         quantity * unit_price_ngn * discount_pct / 100.0 AS expected_discount,
+         discount_amount_ngn - quantity * unit_price_ngn * discount_pct / 100.0 AS discount_gap
+  FROM transactions
+  WHERE quantity IS NOT NULL AND unit_price_ngn IS NOT NULL AND discount_pct IS NOT NULL
+    AND discount_amount_ngn IS NOT NULL)
+SELECT * FROM t WHERE abs(discount_gap) > 0.01
+"""

@@ -28,6 +28,8 @@ CASES = [
     (a.price_deviation, a.PRICE_DEVIATION_SQL),
     (a.salesperson_coverage, a.SALESPERSON_COVERAGE_SQL),
     (a.daily_revenue_anomalies, a.DAILY_REVENUE_ANOMALIES_SQL),
+    (a.inactive_product_sales, a.INACTIVE_PRODUCT_SALES_SQL),
+    (a.revenue_by_outlet_type, a.REVENUE_BY_OUTLET_TYPE_SQL),
 ]
 
 

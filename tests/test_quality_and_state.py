@@ -23,6 +23,7 @@ CASES = [
     (current_state.incremental_load_transactions, current_state.LATEST_VERSIONS_SQL),
     (quality.quarantine_invalid_transactions, quality.QUARANTINED_TRANSACTIONS_SQL),
     (quality.amount_arithmetic_check, quality.AMOUNT_ARITHMETIC_CHECK_SQL),
+    (quality.discount_amount_check, quality.DISCOUNT_AMOUNT_CHECK_SQL),
     (quality.orphan_keys, quality.ORPHAN_KEYS_SQL),
     (quality.duplicate_dimension_keys, quality.DUPLICATE_DIMENSION_KEYS_SQL),
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
