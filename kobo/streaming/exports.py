@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kobo.functions.calendar import days_between, sale_date
-from kobo.functions.values import canonical
 from kobo.operators.versions import is_returned
 from kobo.plans.analytics import UNKNOWN, distributor_regions
 from kobo.plans.current_state import CurrentStateTable

@@ -4,7 +4,6 @@ product pairs against a brute-force self-join."""
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from kobo.operators.graph import bipartite_components
 from kobo.plans import baskets, sketches, territories
