@@ -58,16 +58,18 @@ class CurrentStateTable:
             return
         rows = incoming.select(*TRANSACTIONS.fieldNames()).withColumn(
             "sale_month", month_start("transaction_date"))
-        stored = self.folder.read()
-        ids = rows.select("transaction_id").distinct()
-        earlier = stored.select("transaction_id", "sale_month").join(ids, "transaction_id",
-                                                                     "left_semi")
+        entries = self.folder.entries()
+        months = rows.select("sale_month")
+        if entries:
+            ids = rows.select("transaction_id").distinct()
+            earlier = self.folder.read(entries=entries).select("transaction_id", "sale_month") \
+                .join(ids, "transaction_id", "left_semi")
+            months = months.union(earlier.select("sale_month"))
         # One row per month at most: the list of months to rewrite is small.
-        touched = [r[0] for r in rows.select("sale_month").union(earlier.select("sale_month"))
-                   .distinct().collect()]
-        before = self.folder.read(touched)
+        touched = [r[0] for r in months.distinct().collect()]
+        before = self.folder.read(touched, entries)
         merged = latest_versions(before.unionByName(rows))
-        self.folder.replace_months(merged, touched, units)
+        self.folder.replace_months(merged, touched, units, entries)
 
     def committed_units(self) -> DataFrame:
         return self.folder.committed_units()

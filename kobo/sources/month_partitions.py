@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +38,13 @@ class MonthPartitionedFolder:
         self.schema = schema
         self.manifest = SnapshotTable(spark, os.path.join(self.folder, "_manifest"))
 
-    def _current(self) -> DataFrame:
+    def entries(self) -> dict:
+        """month -> (version folder or None, source version); one entry per month, so the
+        manifest is small enough to hold on the driver."""
         current = self.manifest.read(_MANIFEST)
-        return current if current is not None else self.spark.createDataFrame([], _MANIFEST)
+        if current is None:
+            return {}
+        return {m: (v, src) for m, v, src in current.collect()}
 
     def has_unit(self, unit: str) -> bool:
         return self.manifest.has_unit(unit)
@@ -47,67 +52,63 @@ class MonthPartitionedFolder:
     def committed_units(self) -> DataFrame:
         return self.manifest.committed_units()
 
-    def _write_version(self, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _path(self, month, version: str) -> str:
+        value = month.isoformat() if month is not None else _NULL_PARTITION
+        return os.path.join(self.folder, f"{self.column}={value}", f"v={version}")
+
+    def _write_version(self, rows: DataFrame) -> tuple[str, set]:
+        """Write ``rows`` as a new version; returns it and the months it holds, taken from the
+        written folders' partition values rather than by computing ``rows`` again."""
         version = f"r{run_id()}"
         tagged = rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(version))
         tagged.hint("rebalance", self.column).write.mode("append") \
             .partitionBy(self.column, "v").parquet(self.folder)
-        months = rows.select(F.col(self.column).alias("month")).distinct() \
-            .withColumn("v", F.lit(version)).withColumn("source", F.lit(None).cast("string"))
-        return version, months
+        pattern = os.path.join(self.folder, f"{self.column}=*", f"v={version}")
+        full = T.StructType(self.schema.fields + [T.StructField("v", T.StringType())])
+        try:
+            written = self.spark.read.schema(full).option("basePath", self.folder) \
+                .parquet(pattern).select(self.column).distinct().collect()
+        except AnalysisException:
+            written = []
+        return version, {r[0] for r in written}
+
+    def _commit(self, entries: dict, units: list[str] | None) -> None:
+        rows = [(m, v, src) for m, (v, src) in entries.items()]
+        self.manifest.commit(self.spark.createDataFrame(rows, _MANIFEST), units)
 
     def write_all(self, rows: DataFrame, units: list[str] | None = None) -> None:
         """Make ``rows`` the whole content: every month points at the new version."""
-        _, months = self._write_version(rows)
-        self.manifest.commit(months, units)
+        version, months = self._write_version(rows)
+        self._commit({m: (version, None) for m in months}, units)
 
-    def replace_months(self, rows: DataFrame, months: list, units: list[str] | None = None) -> None:
+    def replace_months(self, rows: DataFrame, months: list, units: list[str] | None = None,
+                       entries: dict | None = None) -> None:
         """Make ``rows`` the content of ``months`` (a month without rows disappears); all other
-        months keep their files."""
-        _, written = self._write_version(rows)
-        current = self._current()
-        kept = current.where(~_in_months(F.col("month"), months))
-        self.manifest.commit(kept.unionByName(written), units)
-
-    def entries(self) -> dict:
-        """month -> (version folder or None, source version); one entry per month."""
-        return {m: (v, src) for m, v, src in self._current().collect()}
+        months keep their files. ``entries`` is the manifest the caller already read."""
+        current = self.entries() if entries is None else entries
+        version, written = self._write_version(rows)
+        kept = {m: e for m, e in current.items() if m not in set(months)}
+        kept.update({m: (version, None) for m in written})
+        self._commit(kept, units)
 
     def set_derived_months(self, rows: DataFrame, sources: dict) -> None:
         """Replace the months in ``sources`` (month -> source version) with ``rows`` computed
         from those source versions; a month without rows is recorded as empty, and a source of
         None removes the month."""
+        current = self.entries()
         version, written = self._write_version(rows)
-        with_rows = {r[0] for r in written.select("month").collect()}
-        entries = [(m, version if m in with_rows else None, src)
-                   for m, src in sources.items() if src is not None]
-        changed = self.spark.createDataFrame(entries, _MANIFEST)
-        kept = self._current().where(~_in_months(F.col("month"), list(sources)))
-        self.manifest.commit(kept.unionByName(changed))
-
-    def read(self, months: list | None = None) -> DataFrame:
-        entries = self._current().where(F.col("v").isNotNull())
-        if months is not None:
-            entries = entries.where(_in_months(F.col("month"), months))
-        # The manifest has one row per month, so listing it on the driver is cheap.
-        paths = [
-            os.path.join(self.folder,
-                         f"{self.column}={m.isoformat() if m is not None else _NULL_PARTITION}",
-                         f"v={v}")
-            for m, v, _ in entries.collect()
-        ]
-        full = T.StructType(self.schema.fields + [T.StructField("v", T.StringType())])
+        kept = {m: e for m, e in current.items() if m not in sources}
+        kept.update({m: (version if m in written else None, src)
+                     for m, src in sources.items() if src is not None})
+        self._commit(kept, None)
+
+    def read(self, months: list | None = None, entries: dict | None = None) -> DataFrame:
+        current = self.entries() if entries is None else entries
+        chosen = set(months) if months is not None else None
+        paths = [self._path(m, v) for m, (v, _) in current.items()
+                 if v is not None and (chosen is None or m in chosen)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
+        full = T.StructType(self.schema.fields + [T.StructField("v", T.StringType())])
         rows = self.spark.read.schema(full).option("basePath", self.folder).parquet(*paths)
         return rows.select(*self.schema.fieldNames())
-
-
-def _in_months(column, months: list):
-    """``column`` is one of ``months``; a None in the list matches the NULL month. Never
-    NULL itself, so its negation keeps the NULL month."""
-    dated = [m for m in months if m is not None]
-    test = F.coalesce(column.isin(dated), F.lit(False)) if dated else F.lit(False)
-    if any(m is None for m in months):
-        test = test | column.isNull()
-    return test
