@@ -505,7 +505,7 @@ def revenue_by_outlet_type(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("n_distributors"),
     )
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 _CURRENT = """
 WITH latest AS (
   SELECT * FROM transactions

@@ -80,7 +80,7 @@ def frequent_product_pairs(spark: SparkSession, tables_dir: str, min_baskets: in
     return frequent_pairs(baskets, min_baskets)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests: a brute-force self-join.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests: a brute-force self-join.
 FREQUENT_PRODUCT_PAIRS_SQL = """
 WITH latest AS (
   SELECT * FROM transactions

@@ -71,7 +71,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_ids(staged_transactions(spark, Sheets(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 CHECK_NOT_NULL_SQL = """
 SELECT 'stg_transactions' AS model, 'transaction_id' AS column_name,
        CAST(NULL AS VARCHAR) AS row_id

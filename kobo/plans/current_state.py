@@ -193,7 +193,7 @@ def replace_month_partition(spark: SparkSession, tables_dir: str, folder: str |
     return read_partitioned_sales(spark, folder)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 LATEST_VERSIONS_SQL = """
 SELECT * FROM transactions
 QUALIFY row_number() OVER (PARTITION BY transaction_id

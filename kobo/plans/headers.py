@@ -90,7 +90,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_drift_of(Sheets(spark, tables_dir).sheet_columns)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests. RE2 is the regex engine,
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests. RE2 is the regex engine,
 # so white space is spelled out as a class.
 _NORMALIZED = r"""
 regexp_replace(regexp_replace(regexp_replace(regexp_replace(

@@ -58,7 +58,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(spark, "dim_date", Sheets(spark, tables_dir).date_table)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT * REPLACE (
          COALESCE(CAST(distributor_id AS VARCHAR), 'Unknown') AS distributor_id,

@@ -66,7 +66,7 @@ def distributor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributor_summary_of(staged_transactions(spark, sheets), sheets.distributors)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 _STAGED = """
 WITH clean AS (
   SELECT COALESCE(CAST(distributor_id AS VARCHAR), 'Unknown') AS distributor_id,

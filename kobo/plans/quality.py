@@ -224,7 +224,7 @@ def reconcile_targets_actuals(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 QUARANTINED_TRANSACTIONS_SQL = """
 WITH t AS (SELECT DISTINCT source_file, source_row, transaction_id, transaction_date, quantity,
                   revenue_ngn, product_id, distributor_id FROM transactions),

@@ -116,7 +116,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, strict: bool = False
     return spark.createDataFrame(rows, report.schema)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 LOAD_RAW_LAYER_SQL = """
 SELECT 'raw_transactions' AS table_name, COUNT(*) AS row_count FROM transactions
 WHERE transaction_status IS DISTINCT FROM 'Returned'

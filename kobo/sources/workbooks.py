@@ -34,8 +34,8 @@ from kobo.functions.values import FALSE_WORDS, TRUE_WORDS
 from kobo.session import checkpoint_root, ship_package
 from kobo.sources.sheets import EXPORT_COLUMNS, SCHEMAS, SHEET_NAMES
 
-# Cell texts read as missing values (the defaults of the spreadsheet reader the loader
-# was first written with).
+# Cell texts read as missing values: the tokens spreadsheet exports commonly use for an
+# empty cell.
 MISSING_TOKENS = frozenset({
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",

@@ -260,7 +260,7 @@ def streaming_export_monitor(spark: SparkSession, tables_dir: str,
     return read_export_monitor(spark, table)
 
 
-# Reference SQL (DuckDB) over the sheet tables, used by the tests.
+# Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 DAILY_REGION_REVENUE_SQL = """
 WITH latest AS (
   SELECT * FROM transactions
