@@ -40,6 +40,14 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, database: str, table:
     return name
 
 
+def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """A catalog table or view by qualified name (``raw.raw_products``) or by name within
+    ``database`` (or the current database)."""
+    if "." in name or database is None:
+        return spark.table(name)
+    return spark.table(f"{database}.{name}")
+
+
 def publish_view(spark: SparkSession, database: str, view: str, select_sql: str) -> str:
     """Create or replace a persistent view holding ``select_sql``."""
     ensure_database(spark, database)

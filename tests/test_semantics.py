@@ -166,3 +166,33 @@ def test_no_python_in_sql_only_jobs(spark, small_dir):
     for job in (marts.sales_performance, marts.distributor_summary, insights.rolling_category_revenue):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_region_totals_reconcile_with_staged_revenue(spark, mid_dir):
+    from kobo.plans.loading import staged_transactions
+    from kobo.sources.sheets import Sheets
+
+    summary = marts.distributor_summary(spark, mid_dir).collect()
+    staged = staged_transactions(spark, Sheets(spark, mid_dir)).agg(
+        F.sum("revenue_ngn").cast("double")).first()[0]
+    # Each region's total is rounded to a whole naira on its own.
+    assert abs(sum(r["total_revenue_ngn"] for r in summary) - staged) <= 0.5 * len(summary)
+    for r in summary:
+        parts = (r["distributor_revenue_ngn"] or 0) + (r["unattributed_revenue_ngn"] or 0)
+        assert abs(parts - r["total_revenue_ngn"]) <= 1
+
+
+def test_scan_table_by_qualified_or_plain_name(spark, small_dir):
+    from kobo.plans import warehouse
+    from kobo.sources.catalog import scan_table
+
+    warehouse.load_raw_layer(spark, small_dir).collect()
+    assert scan_table(spark, "raw.raw_products").count() == scan_table(
+        spark, "raw_products", "raw").count() == 360
+
+
+def test_command_line_runs_a_job(small_dir, capsys):
+    from kobo.__main__ import main
+
+    main(["top_products", small_dir, "--show", "5", "--cores", "2"])
+    assert "total_revenue_2024" in capsys.readouterr().out
