@@ -113,27 +113,33 @@ def discount_amount_check(spark: SparkSession, tables_dir: str,
                           (F.col("discount_amount_ngn") - expected).alias("discount_gap"))
     return checked.where(F.abs("discount_gap") > tolerance)
 
-def _orphans(fact: DataFrame, key: str, dimension: DataFrame, dim_key: str,
-             check: str) -> DataFrame:
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
-    known = dimension.select(F.col(dim_key).alias(key)).distinct()
-    return counts.join(known, key, "left_anti").select(
-        F.lit(check).alias("check_name"), F.col(key).alias("key_value"), "n_rows"
-    )
+def _keyed(rows: DataFrame, checks: dict[str, str]) -> DataFrame:
+    """(check_name, key_value) for every non-NULL key, one row per row and check."""
+    pairs = F.array(*[F.struct(F.lit(check).alias("check_name"),
+                               F.col(column).cast("bigint").alias("key_value"))
+                      for check, column in checks.items()])
+    return rows.select(F.inline(pairs)).where(F.col("key_value").isNotNull())
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Foreign keys in the facts that no dimension row carries, with how often they occur."""
+    """Foreign keys in the facts that no dimension row carries, with how often they occur.
+
+    The three transaction keys are unpivoted so that one scan and one aggregation count them
+    all; each dimension's keys are labelled with the checks they answer and removed with a
+    single anti join.
+    """
     s = Sheets(spark, tables_dir)
-    return (
-        _orphans(s.transactions, "product_id", s.products, "product_id", "product")
-        .unionByName(_orphans(s.transactions, "distributor_id", s.distributors,
-                              "distributor_id", "distributor"))
-        .unionByName(_orphans(s.transactions, "salesperson_id", s.salespersons,
-                              "salesperson_id", "salesperson"))
-        .unionByName(_orphans(s.monthly_targets, "salesperson_id", s.salespersons,
-                              "salesperson_id", "target_salesperson"))
-    )
+    fact_keys = _keyed(s.transactions, {"product": "product_id",
+                                        "distributor": "distributor_id",
+                                        "salesperson": "salesperson_id"}) \
+        .unionByName(_keyed(s.monthly_targets, {"target_salesperson": "salesperson_id"}))
+    counts = fact_keys.groupBy("check_name", "key_value").agg(F.count("*").alias("n_rows"))
+    known = (_keyed(s.products, {"product": "product_id"})
+             .unionByName(_keyed(s.distributors, {"distributor": "distributor_id"}))
+             .unionByName(_keyed(s.salespersons, {"salesperson": "salesperson_id",
+                                                  "target_salesperson": "salesperson_id"}))
+             .distinct())
+    return counts.join(known, ["check_name", "key_value"], "left_anti")
 
 
 def _repeated_keys(dimension: DataFrame, key: str, table: str) -> DataFrame:
