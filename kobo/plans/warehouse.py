@@ -37,19 +37,19 @@ class DataQualityError(RuntimeError):
     """Raised in strict mode when a data check finds failing rows."""
 
 
+def raw_rows(sheets: Sheets, sheet: str) -> DataFrame:
+    """A sheet as the loader writes it: transactions cleaned, targets with achievement."""
+    if sheet == "transactions":
+        return cleaning.clean_transactions(sheets.transactions)
+    if sheet == "monthly_targets":
+        return cleaning.with_achievement(sheets.monthly_targets)
+    return getattr(sheets, sheet)
+
+
 def write_raw_layer(spark: SparkSession, sheets: Sheets) -> dict[str, str]:
     """Replace the six raw tables, one after another; returns raw name -> catalog name."""
-    prepared = {
-        "transactions": cleaning.clean_transactions(sheets.transactions),
-        "monthly_targets": cleaning.with_achievement(sheets.monthly_targets),
-    }
-    written = {}
-    for sheet, raw in RAW_TABLES.items():
-        rows = prepared.get(sheet)
-        if rows is None:
-            rows = getattr(sheets, sheet)
-        written[raw] = overwrite_table(spark, rows, RAW, raw)
-    return written
+    return {raw: overwrite_table(spark, raw_rows(sheets, sheet), RAW, raw)
+            for sheet, raw in RAW_TABLES.items()}
 
 
 def publish_staging(spark: SparkSession) -> dict[str, str]:
@@ -67,6 +67,63 @@ def write_marts(spark: SparkSession, stg_transactions: DataFrame, products: Data
     return {name: overwrite_table(spark, rows, MART, name) for name, rows in marts.items()}
 
 
+# Staging model -> the sheet its raw table is loaded from.
+MODEL_SHEETS = {
+    "stg_transactions": "transactions",
+    "stg_monthly_targets": "monthly_targets",
+    "dim_products": "products",
+    "dim_distributors": "distributors",
+    "dim_salespersons": "salespersons",
+    "dim_date": "date_table",
+}
+
+
+def publish_model(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+    """Load the raw table one staging model reads, publish the model's view in database
+    staging, and return the view's rows."""
+    sheet = MODEL_SHEETS[model]
+    overwrite_table(spark, raw_rows(Sheets(spark, tables_dir), sheet), RAW, RAW_TABLES[sheet])
+    return spark.table(publish_view(spark, STAGING, model, view_sql(model, RAW)))
+
+
+def stg_transactions_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "stg_transactions")
+
+
+def stg_monthly_targets_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "stg_monthly_targets")
+
+
+def dim_products_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "dim_products")
+
+
+def dim_distributors_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "dim_distributors")
+
+
+def dim_salespersons_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "dim_salespersons")
+
+
+def dim_date_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_model(spark, tables_dir, "dim_date")
+
+
+def sales_performance_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store mart.sales_performance from the sheets and return the stored rows."""
+    sheets = Sheets(spark, tables_dir)
+    rows = sales_performance_of(staged_transactions(spark, sheets), sheets.products)
+    return spark.table(overwrite_table(spark, rows, MART, "sales_performance"))
+
+
+def distributor_summary_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store mart.distributor_summary from the sheets and return the stored rows."""
+    sheets = Sheets(spark, tables_dir)
+    rows = distributor_summary_of(staged_transactions(spark, sheets), sheets.distributors)
+    return spark.table(overwrite_table(spark, rows, MART, "distributor_summary"))
+
+
 def load_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the six raw tables from the sheets; report rows written per table."""
     written = write_raw_layer(spark, Sheets(spark, tables_dir))

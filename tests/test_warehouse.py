@@ -2,7 +2,7 @@
 
 import pytest
 
-from kobo.plans import warehouse
+from kobo.plans import loading, marts, warehouse
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_rows
 
 CASES = [
@@ -11,6 +11,14 @@ CASES = [
     (warehouse.materialize_marts, warehouse.MATERIALIZE_MARTS_SQL),
     (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
     (warehouse.overwrite_products, warehouse.OVERWRITE_TABLE_SQL),
+    (warehouse.stg_transactions_view, loading.STG_TRANSACTIONS_SQL),
+    (warehouse.stg_monthly_targets_view, loading.STG_MONTHLY_TARGETS_SQL),
+    (warehouse.dim_products_view, loading.DIM_PRODUCTS_SQL),
+    (warehouse.dim_distributors_view, loading.DIM_DISTRIBUTORS_SQL),
+    (warehouse.dim_salespersons_view, loading.DIM_SALESPERSONS_SQL),
+    (warehouse.dim_date_view, loading.DIM_DATE_SQL),
+    (warehouse.sales_performance_mart, marts.SALES_PERFORMANCE_SQL),
+    (warehouse.distributor_summary_mart, marts.DISTRIBUTOR_SUMMARY_SQL),
 ]
 
 
