@@ -27,10 +27,14 @@ _LOG_SCHEMA = T.StructType([
 
 
 class SnapshotTable:
+    """One writer per table: the object remembers the head it last read or committed, so a
+    job reads the log once; other processes see new commits through their own objects."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = os.path.join(self.root, "_commits")
+        self._head: tuple[int, str | None] | None = None
 
     def log(self) -> DataFrame:
         """Committed log rows: version, snapshot folder, unit of work."""
@@ -41,11 +45,14 @@ class SnapshotTable:
 
     def head(self) -> tuple[int, str | None]:
         """(latest committed version, its snapshot folder); (0, None) before the first commit."""
-        latest = self.log().agg(F.max_by("snapshot", "version").alias("snapshot"),
-                                F.max("version").alias("version")).first()
-        if latest is None or latest["version"] is None:
-            return 0, None
-        return int(latest["version"]), latest["snapshot"]
+        if self._head is None:
+            latest = self.log().agg(F.max_by("snapshot", "version").alias("snapshot"),
+                                    F.max("version").alias("version")).first()
+            if latest is None or latest["version"] is None:
+                self._head = (0, None)
+            else:
+                self._head = (int(latest["version"]), latest["snapshot"])
+        return self._head
 
     def read(self, schema: T.StructType | None = None, part: str | None = None) -> DataFrame | None:
         """The latest committed snapshot (or one named part of it); None before any commit."""
@@ -75,4 +82,5 @@ class SnapshotTable:
         entries = [(version, snapshot, u) for u in (units or [None])]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append") \
             .json(self.log_path)
+        self._head = (version, snapshot)
         return version
