@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kobo.functions.headers import normalized_names
 from kobo.functions.values import round_pct2
 
 # Label given to a missing distributor key, status value removed on load, and note filler.
@@ -51,3 +52,8 @@ def with_achievement(targets: DataFrame) -> DataFrame:
     return targets.withColumn(
         "achievement_pct", round_pct2("actual_revenue_ngn", "target_revenue_ngn")
     )
+
+
+def normalize_column_names(rows: DataFrame) -> DataFrame:
+    """Renames every column by the header rule; refuses empty or colliding names."""
+    return rows.toDF(*normalized_names(rows.columns))

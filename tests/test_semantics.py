@@ -196,3 +196,13 @@ def test_command_line_runs_a_job(small_dir, capsys):
 
     main(["top_products", small_dir, "--show", "5", "--cores", "2"])
     assert "total_revenue_2024" in capsys.readouterr().out
+
+
+def test_dataframe_columns_take_normalized_names(spark):
+    from kobo.operators.cleaning import normalize_column_names
+
+    df = spark.createDataFrame([(1, 2.0, "x")], ["Transaction ID", "Revenue (NGN)", "Pack _ Size"])
+    assert normalize_column_names(df).columns == ["transaction_id", "revenue_", "pack_size"]
+    clash = spark.createDataFrame([(1, 2)], ["Cost (NGN)", "Cost (USD)"])
+    with pytest.raises(HeaderError):
+        normalize_column_names(clash)
