@@ -13,11 +13,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions; (?U) makes \s match Unicode white space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Java regular expressions. White space is Unicode white space (what (?U)\s matches) plus
+# the four separator controls U+001C to U+001F, which Python's str.isspace also counts.
+_WS = r"\s\x1c-\x1f"
+_EDGE_SPACE = rf"(?U)^[{_WS}]+|[{_WS}]+$"
 _BRACKETED = r"\(.*\)"
-_NOT_WORD = r"(?U)[^\p{L}\p{N}_\s]"
-_SPACE_RUN = r"(?U)\s+"
+_NOT_WORD = rf"(?U)[^\p{{L}}\p{{N}}_{_WS}]"
+_SPACE_RUN = rf"(?U)[{_WS}]+"
 _UNDERSCORE_RUN = r"_+"
 
 

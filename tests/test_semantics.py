@@ -88,6 +88,10 @@ HEADERS = [
     ("Unit-Price NGN", "unitprice_ngn"), ("Unit Price ₦", "unit_price_"),
     ("Pack _ Size", "pack_size"), ("A (x) B (y)", "a_"), ("", ""), ("Unnamed: 16", "unnamed_16"),
     ("Ìbàdàn Route", "ìbàdàn_route"), ("Payment  Method:", "payment_method"),
+    # Made-up headers with unusual white space: separator controls, an ideographic space,
+    # a tab, a next-line character and a zero-width space.
+    ("\x1cA\x1fB  c\x1e", "a_b_c"), ("\u3000Rev (x)\tNGN ", "rev_ngn"), ("a\x85b", "a_b"),
+    ("x\u200by", "xy"),
 ]
 
 
