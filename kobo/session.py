@@ -42,19 +42,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     that setting gets a fresh temporary folder, which is only acceptable because everything
     runs on one machine; a cluster session without it is refused.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running kobo jobs")
-    folder = tempfile.mkdtemp(prefix="kobo-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # The setting cannot be changed on a running session; the context's folder can.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kobo-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
@@ -67,26 +68,29 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, as ``--py-files`` would.
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Make a package (this one by default) importable by Python workers, as ``--py-files``
+    would.
 
     Jobs that run Python inside tasks (Pandas UDFs) call this once per application; when the
     package is already installed on the workers it is harmless.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
     import zipfile
 
-    import kobo
+    if package is None:
+        import kobo as package
 
-    package_dir = os.path.dirname(os.path.abspath(kobo.__file__))
+    sc = spark.sparkContext
+    key = (sc.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(package.__file__))
     parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="kobo-pyfiles-"), "kobo.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="kobo-pyfiles-"),
+                           f"{package.__name__}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:

@@ -14,9 +14,7 @@ def _data_root() -> str:
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app_name="kobo-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="kobo-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kobo-test-checkpoints-"))
     yield session
 
 
