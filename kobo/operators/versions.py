@@ -39,7 +39,8 @@ def is_returned(status: str = "transaction_status"):
 
 def current_sales(transactions: DataFrame, columns: Sequence[str] | None = None,
                   dated_only: bool = False) -> DataFrame:
-    """Current version of every sale, returns dropped, with normalized status and payment.
+    """Current version of every sale, returns dropped, with normalized ``status`` (and
+    ``payment`` when payment_method is carried).
 
     ``columns`` limits the transaction columns carried (the ordering and status columns are
     always read), so scans and the shuffle only move what the caller needs. ``dated_only``
@@ -47,11 +48,12 @@ def current_sales(transactions: DataFrame, columns: Sequence[str] | None = None,
     """
     wanted = list(columns) if columns is not None else list(transactions.columns)
     needed = list(dict.fromkeys(["transaction_id", *wanted, "transaction_status",
-                                 "payment_method", *VERSION_ORDER]))
+                                 *VERSION_ORDER]))
     current = latest_versions(transactions.select(*needed))
     current = current.where(~is_returned())
     if dated_only:
         current = current.where(F.col("transaction_date").isNotNull())
-    return current.withColumn("status", canonical("transaction_status")).withColumn(
-        "payment", canonical("payment_method")
-    )
+    current = current.withColumn("status", canonical("transaction_status"))
+    if "payment_method" in needed:
+        current = current.withColumn("payment", canonical("payment_method"))
+    return current

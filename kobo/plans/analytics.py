@@ -135,7 +135,8 @@ def discount_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of revenue by payment method per distributor region and quarter."""
     s = Sheets(spark, tables_dir)
-    sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"])
+    sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn",
+                             "payment_method"])
     payment = F.when(F.col("payment").isNull(), F.lit(UNKNOWN)) \
         .when(F.col("payment") == "bank transfer", F.lit("transfer")) \
         .otherwise(F.col("payment"))
