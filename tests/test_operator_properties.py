@@ -56,3 +56,35 @@ def test_running_total_matches_sorted_cumulative_sum(spark, rows):
         running += v
         expected[k] = (position, decimal.Decimal(running), decimal.Decimal(total))
     assert got == expected
+
+
+graphs = st.lists(st.tuples(st.integers(-5, 12), st.sampled_from(["s1", "s2", "s3", "s4", "s5"])),
+                  min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=graphs)
+def test_components_match_graph_search(spark, pairs):
+    from kobo.operators.graph import bipartite_components
+
+    df = spark.createDataFrame(pairs, "n long, c string")
+    got = {r[0]: (r[1], r[2]) for r in bipartite_components(spark, df, "n", "c").collect()}
+    linked = {}
+    for n, c in pairs:
+        linked.setdefault(c, set()).add(n)
+    neighbours = {n: set() for n, _ in pairs}
+    for group in linked.values():
+        for n in group:
+            neighbours[n] |= group
+    expected = {}
+    for start in sorted(neighbours):
+        if start in expected:
+            continue
+        seen, stack = {start}, [start]
+        while stack:
+            for y in neighbours[stack.pop()] - seen:
+                seen.add(y)
+                stack.append(y)
+        for x in seen:
+            expected[x] = (min(seen), len(seen))
+    assert got == expected
