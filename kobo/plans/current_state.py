@@ -59,12 +59,13 @@ class CurrentStateTable:
         rows = incoming.select(*TRANSACTIONS.fieldNames()).withColumn(
             "sale_month", month_start("transaction_date"))
         entries = self.folder.entries()
-        months = rows.select("sale_month")
-        if entries:
-            ids = rows.select("transaction_id").distinct()
-            earlier = self.folder.read(entries=entries).select("transaction_id", "sale_month") \
-                .join(ids, "transaction_id", "left_semi")
-            months = months.union(earlier.select("sale_month"))
+        if not entries:
+            self.folder.write_all(latest_versions(rows), units)
+            return
+        ids = rows.select("transaction_id").distinct()
+        earlier = self.folder.read(entries=entries).select("transaction_id", "sale_month") \
+            .join(ids, "transaction_id", "left_semi")
+        months = rows.select("sale_month").union(earlier.select("sale_month"))
         # One row per month at most: the list of months to rewrite is small.
         touched = [r[0] for r in months.distinct().collect()]
         before = self.folder.read(touched, entries)
