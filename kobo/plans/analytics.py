@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kobo.functions.calendar import month_start, quarter_start, sale_date
 from kobo.functions.values import FALSE_WORDS, canonical, money, ratio
 from kobo.operators.ranking import running_total
-from kobo.operators.versions import current_sales, is_returned, latest_versions
+from kobo.operators.versions import is_returned, latest_versions
 from kobo.sources.sheets import Sheets
 
 UNKNOWN = "unknown"
@@ -34,7 +34,7 @@ def _total(c: str) -> Column:
 
 
 def _dated_sales(sheets: Sheets, columns: list[str]) -> DataFrame:
-    return current_sales(sheets.transactions, columns, dated_only=True)
+    return sheets.current_sales(columns, dated_only=True)
 
 
 def distributor_regions(distributors: DataFrame) -> DataFrame:
@@ -50,9 +50,10 @@ def _with_region(rows: DataFrame, distributors: DataFrame) -> DataFrame:
         .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
 
 
-def monthly_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_revenue_by_region(spark: SparkSession, tables_dir: str,
+                              sheets: Sheets | None = None) -> DataFrame:
     """Revenue, sale lines and active distributors per distributor region and month."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"])
     per_key = sales.groupBy("distributor_id", month_start().alias("month")).agg(
         F.sum(money("revenue_ngn")).alias("revenue"), F.count("*").alias("n_lines")
@@ -64,9 +65,10 @@ def monthly_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def salesperson_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def salesperson_monthly_rank(spark: SparkSession, tables_dir: str,
+                             sheets: Sheets | None = None) -> DataFrame:
     """Monthly revenue rank of each salesperson among the salespersons of their region."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "salesperson_id", "revenue_ngn"])
     per_person = sales.groupBy("salesperson_id", month_start().alias("month")).agg(
         _total(money("revenue_ngn")).alias("revenue")
@@ -88,9 +90,10 @@ def _per_product_year(sheets: Sheets) -> DataFrame:
     )
 
 
-def top_products_per_category(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def top_products_per_category(spark: SparkSession, tables_dir: str, k: int = 3,
+                              sheets: Sheets | None = None) -> DataFrame:
     """The k products with most revenue per category and year; ties to the smaller id."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     per_product = _per_product_year(s).join(
         s.products.select("product_id", "product_name", "category"), "product_id"
     ).withColumn("revenue", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)))
@@ -103,9 +106,10 @@ def top_products_per_category(spark: SparkSession, tables_dir: str, k: int = 3)
     )
 
 
-def category_margin_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_margin_by_year(spark: SparkSession, tables_dir: str,
+                            sheets: Sheets | None = None) -> DataFrame:
     """Revenue, cost, gross profit and margin per product category and year."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     joined = _per_product_year(s).join(s.products.select("product_id", "category"), "product_id")
     totals = joined.groupBy("category", "year").agg(
         _total("revenue").alias("revenue"), _total("cogs").alias("cogs"),
@@ -114,9 +118,10 @@ def category_margin_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.withColumn("margin_pct", ratio("gross_profit", "revenue") * F.lit(100.0))
 
 
-def discount_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def discount_cost_by_month(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
     """Discounts given per month and discount level, and their share of list value."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "discount_pct", "discount_amount_ngn",
                              "revenue_ngn"])
     totals = sales.groupBy(month_start().alias("month"), "discount_pct").agg(
@@ -132,9 +137,10 @@ def discount_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def payment_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_mix_by_region(spark: SparkSession, tables_dir: str,
+                          sheets: Sheets | None = None) -> DataFrame:
     """Share of revenue by payment method per distributor region and quarter."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn",
                              "payment_method"])
     payment = F.when(F.col("payment").isNull(), F.lit(UNKNOWN)) \
@@ -153,10 +159,11 @@ def payment_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def delivery_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_backlog(spark: SparkSession, tables_dir: str,
+                     sheets: Sheets | None = None) -> DataFrame:
     """Open (pending or in transit, not cancelled) sale lines per distributor."""
-    s = Sheets(spark, tables_dir)
-    sales = current_sales(s.transactions, ["transaction_date", "distributor_id", "revenue_ngn",
+    s = sheets or Sheets(spark, tables_dir)
+    sales = s.current_sales(["transaction_date", "distributor_id", "revenue_ngn",
                                            "delivery_status"])
     open_lines = sales.where(
         canonical("delivery_status").isin("pending", "in transit")
@@ -171,9 +178,10 @@ def delivery_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distributor_rfm(spark: SparkSession, tables_dir: str,
                     reference_date: dt.date = dt.date(2025, 6, 30),
-                    window_days: int = 365) -> DataFrame:
+                    window_days: int = 365,
+                    sheets: Sheets | None = None) -> DataFrame:
     """Recency, frequency and monetary value of every distributor over the last year."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"]) \
         .where(F.col("distributor_id").isNotNull())
     per_day = sales.groupBy("distributor_id", sale_date().alias("day")).agg(
@@ -195,10 +203,11 @@ def distributor_rfm(spark: SparkSession, tables_dir: str,
 
 
 def dormant_distributors(spark: SparkSession, tables_dir: str,
-                         end_date: dt.date = dt.date(2025, 6, 30), days: int = 90) -> DataFrame:
+                         end_date: dt.date = dt.date(2025, 6, 30), days: int = 90,
+                         sheets: Sheets | None = None) -> DataFrame:
     """Active distributors without a sale in the ``days`` days ending at ``end_date``."""
-    s = Sheets(spark, tables_dir)
-    sales = current_sales(s.transactions, ["transaction_date", "distributor_id"]) \
+    s = sheets or Sheets(spark, tables_dir)
+    sales = s.current_sales(["transaction_date", "distributor_id"]) \
         .where(F.col("distributor_id").isNotNull())
     day = sale_date()
     start = F.lit(end_date - dt.timedelta(days=days - 1))
@@ -213,9 +222,10 @@ def dormant_distributors(spark: SparkSession, tables_dir: str,
         "distributor_id", "distributor_name", "last_order_date")
 
 
-def onboarding_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+def onboarding_to_first_order(spark: SparkSession, tables_dir: str,
+                              sheets: Sheets | None = None) -> DataFrame:
     """Days from each distributor's onboarding to its first recorded sale (any status)."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     first = s.transactions.where(
         F.col("transaction_date").isNotNull() & F.col("distributor_id").isNotNull()
     ).groupBy("distributor_id").agg(F.min(sale_date()).alias("first_order_date"))
@@ -228,9 +238,10 @@ def onboarding_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def yoy_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_category_growth(spark: SparkSession, tables_dir: str,
+                        sheets: Sheets | None = None) -> DataFrame:
     """Revenue per category and month against the same month a year earlier."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "product_id", "revenue_ngn"])
     per_key = sales.groupBy("product_id", month_start().alias("month")).agg(
         F.sum(money("revenue_ngn")).alias("revenue"))
@@ -251,9 +262,10 @@ def yoy_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
                          growth.alias("growth_pct"))
 
 
-def quarterly_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarterly_revenue_cube(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
     """Revenue by region, category and quarter with every subtotal and the grand total."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "product_id", "revenue_ngn"])
     per_key = sales.groupBy("distributor_id", "product_id",
                             quarter_start().alias("quarter")).agg(
@@ -267,10 +279,11 @@ def quarterly_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.bit_count("_gid").cast("int").alias("grouping_level"), "revenue")
 
 
-def weekday_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_revenue(spark: SparkSession, tables_dir: str,
+                    sheets: Sheets | None = None) -> DataFrame:
     """Revenue by year and day of week through the calendar dimension."""
-    s = Sheets(spark, tables_dir)
-    sales = current_sales(s.transactions, ["transaction_date", "revenue_ngn"])
+    s = sheets or Sheets(spark, tables_dir)
+    sales = s.current_sales(["transaction_date", "revenue_ngn"])
     per_day = sales.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date") \
         .agg(F.sum(money("revenue_ngn")).alias("revenue"))
     calendar = s.date_table.select(F.col("date").alias("transaction_date"), "year",
@@ -284,9 +297,10 @@ def weekday_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("revenue_per_day", F.col("revenue") / F.col("n_days"))
 
 
-def month_end_share(spark: SparkSession, tables_dir: str, last_days: int = 3) -> DataFrame:
+def month_end_share(spark: SparkSession, tables_dir: str, last_days: int = 3,
+                    sheets: Sheets | None = None) -> DataFrame:
     """Share of each month's revenue booked in its last ``last_days`` calendar days."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "revenue_ngn"])
     per_day = sales.groupBy(sale_date().alias("day")).agg(
         F.sum(money("revenue_ngn")).alias("revenue"))
@@ -300,9 +314,10 @@ def month_end_share(spark: SparkSession, tables_dir: str, last_days: int = 3) ->
                          ratio("_last", "_revenue").alias("last3_share"))
 
 
-def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+def return_rate_by_product(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
     """Share of each product's current sale lines that ended returned."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     lines = latest_versions(s.transactions.select(
         "transaction_id", "product_id", "revenue_ngn", "transaction_status",
         "extracted_at", "source_file", "source_row"))
@@ -323,9 +338,10 @@ def _achievement() -> Column:
     return F.try_divide(F.col("actual_revenue_ngn"), F.col("target_revenue_ngn")) * 100.0
 
 
-def target_achievement_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_achievement_by_team(spark: SparkSession, tables_dir: str,
+                               sheets: Sheets | None = None) -> DataFrame:
     """Achievement against monthly targets per sales team and year."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     targets = s.monthly_targets.distinct().withColumn("achievement", _achievement())
     per_person = targets.groupBy("salesperson_id", "year").agg(
         F.count("*").alias("n_rows"),
@@ -347,9 +363,10 @@ def target_achievement_by_team(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def underperformance_streaks(spark: SparkSession, tables_dir: str, threshold_pct: float = 80.0,
-                             min_months: int = 3) -> DataFrame:
+                             min_months: int = 3,
+                             sheets: Sheets | None = None) -> DataFrame:
     """Runs of ``min_months`` or more consecutive calendar months below ``threshold_pct``."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     targets = s.monthly_targets.distinct().withColumn("achievement", _achievement())
     months = targets.groupBy("salesperson_id", "year", "month").agg(
         F.min(F.coalesce(F.col("achievement") < threshold_pct, F.lit(False))).alias("low"))
@@ -369,10 +386,11 @@ def underperformance_streaks(spark: SparkSession, tables_dir: str, threshold_pct
         to_month("last_idx").alias("last_month"), F.col("n_months").cast("int"))
 
 
-def distributor_pareto(spark: SparkSession, tables_dir: str, share: float = 0.8) -> DataFrame:
+def distributor_pareto(spark: SparkSession, tables_dir: str, share: float = 0.8,
+                       sheets: Sheets | None = None) -> DataFrame:
     """Distributors by revenue with cumulative share; marks those making up the first 80%."""
-    s = Sheets(spark, tables_dir)
-    sales = current_sales(s.transactions, ["distributor_id", "revenue_ngn"]) \
+    s = sheets or Sheets(spark, tables_dir)
+    sales = s.current_sales(["distributor_id", "revenue_ngn"]) \
         .where(F.col("distributor_id").isNotNull())
     per_key = sales.groupBy("distributor_id").agg(
         F.coalesce(F.sum(money("revenue_ngn")), F.lit(0)).alias("revenue"))
@@ -388,9 +406,10 @@ def distributor_pareto(spark: SparkSession, tables_dir: str, share: float = 0.8)
     )
 
 
-def distributor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distributor_cohort_retention(spark: SparkSession, tables_dir: str,
+                                 sheets: Sheets | None = None) -> DataFrame:
     """Share of each monthly cohort of new distributors buying again in later months."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id"]) \
         .where(F.col("distributor_id").isNotNull())
     active = sales.select("distributor_id", month_start().alias("month")).distinct()
@@ -404,9 +423,10 @@ def distributor_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFr
         ratio("active", "cohort_size").alias("retention"))
 
 
-def price_deviation(spark: SparkSession, tables_dir: str, band: float = 0.25) -> DataFrame:
+def price_deviation(spark: SparkSession, tables_dir: str, band: float = 0.25,
+                    sheets: Sheets | None = None) -> DataFrame:
     """Products sold, in some month, at prices outside ``band`` around the catalog price."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     lines = s.transactions.where(
         F.col("transaction_date").isNotNull() & F.col("unit_price_ngn").isNotNull()
     ).select("product_id", "transaction_date", "unit_price_ngn")
@@ -422,11 +442,12 @@ def price_deviation(spark: SparkSession, tables_dir: str, band: float = 0.25) ->
     return out.where(F.col("n_off") > 0)
 
 
-def salesperson_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def salesperson_coverage(spark: SparkSession, tables_dir: str,
+                         sheets: Sheets | None = None) -> DataFrame:
     """How widely each salesperson sells: distributors, regions, products and out-of-region
     revenue share."""
-    s = Sheets(spark, tables_dir)
-    sales = current_sales(s.transactions, ["salesperson_id", "distributor_id", "product_id",
+    s = sheets or Sheets(spark, tables_dir)
+    sales = s.current_sales(["salesperson_id", "distributor_id", "product_id",
                                            "revenue_ngn"])
     per_pair = sales.groupBy("salesperson_id", "distributor_id").agg(
         F.sum(money("revenue_ngn")).alias("revenue"))
@@ -457,9 +478,10 @@ def salesperson_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_anomalies(spark: SparkSession, tables_dir: str, min_days: int = 10,
-                            z_limit: float = 3.0) -> DataFrame:
+                            z_limit: float = 3.0,
+                            sheets: Sheets | None = None) -> DataFrame:
     """Distributor days whose revenue lies more than ``z_limit`` deviations above the mean."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"]) \
         .where(F.col("distributor_id").isNotNull())
     per_day = sales.groupBy("distributor_id", sale_date().alias("sale_date")).agg(
@@ -475,10 +497,11 @@ def daily_revenue_anomalies(spark: SparkSession, tables_dir: str, min_days: int
 
 
 
-def inactive_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inactive_product_sales(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
     """Current sales per month of products the catalogue marks inactive, to catch stale
     catalogue flags (or sales that should not have happened)."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     inactive = s.products.where(canonical("is_active").isin(*FALSE_WORDS)) \
         .select("product_id", "product_name")
     sales = _dated_sales(s, ["transaction_date", "product_id", "revenue_ngn"])
@@ -488,9 +511,10 @@ def inactive_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_id", "product_name", "month", "n_lines", "revenue")
 
 
-def revenue_by_outlet_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_outlet_type(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
     """Revenue, sale lines and buying distributors per outlet type and quarter."""
-    s = Sheets(spark, tables_dir)
+    s = sheets or Sheets(spark, tables_dir)
     sales = _dated_sales(s, ["transaction_date", "distributor_id", "revenue_ngn"])
     per_key = sales.groupBy("distributor_id", quarter_start().alias("quarter_start")).agg(
         F.sum(money("revenue_ngn")).alias("revenue"), F.count("*").alias("n_lines"))

@@ -106,3 +106,27 @@ class Sheets:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_sheet(self.spark, self.tables_dir, name)
+
+    def current_sales(self, columns: list[str] | None = None,
+                      dated_only: bool = False) -> DataFrame:
+        """Current, non-returned sale lines computed from the transactions sheet."""
+        from kobo.operators.versions import current_sales
+
+        return current_sales(self.transactions, columns, dated_only)
+
+
+class PreparedSheets(Sheets):
+    """Sheets whose current sale lines were computed once and stored, so that many reports
+    share one latest-version pass. ``current`` holds every transactions column plus
+    ``status`` and ``payment``."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, current: DataFrame):
+        super().__init__(spark, tables_dir)
+        self._current = current
+
+    def current_sales(self, columns: list[str] | None = None,
+                      dated_only: bool = False) -> DataFrame:
+        rows = self._current
+        if dated_only:
+            rows = rows.where(rows["transaction_date"].isNotNull())
+        return rows
