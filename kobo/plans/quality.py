@@ -8,12 +8,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kobo.functions.calendar import days_between
 from kobo.functions.values import canonical, money_sum, ratio
 from kobo.operators.versions import current_sales as current_sales_of
 from kobo.session import run_id, work_folder
-from kobo.sources.sheets import BUSINESS_SHEETS, Sheets
+from kobo.sources.catalog import RAW, register_table
+from kobo.sources.sheets import BUSINESS_SHEETS, TRANSACTIONS, Sheets
 
 # Validation rule codes in the order they are reported.
 RULES = ("no_date", "bad_quantity", "no_revenue", "unknown_product", "orphan_distributor")
@@ -63,14 +65,19 @@ def split_invalid(spark: SparkSession, transactions: DataFrame, products: DataFr
 
 def quarantine_invalid_transactions(spark: SparkSession, tables_dir: str,
                                     out_root: str | None = None) -> DataFrame:
-    """Validate transactions, store valid and quarantined rows, return one row per failing
+    """Validate transactions, store valid and quarantined rows (catalog tables
+    raw.clean_transactions and raw.quarantined_transactions), return one row per failing
     sheet row with its reasons."""
     sheets = Sheets(spark, tables_dir)
     out_root = out_root or work_folder(spark, "validated_transactions", run_id())
-    _, quarantined = split_invalid(spark, sheets.transactions, sheets.products,
-                                   sheets.distributors, out_root)
-    stored = spark.read.parquet(quarantined)
-    return stored.select("source_file", "source_row", "transaction_id", "reasons") \
+    valid, quarantined = split_invalid(spark, sheets.transactions, sheets.products,
+                                       sheets.distributors, out_root)
+    register_table(spark, RAW, "clean_transactions", valid, TRANSACTIONS)
+    with_reasons_schema = T.StructType(
+        TRANSACTIONS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+    name = register_table(spark, RAW, "quarantined_transactions", quarantined,
+                          with_reasons_schema)
+    return spark.table(name).select("source_file", "source_row", "transaction_id", "reasons") \
         .dropDuplicates(["source_file", "source_row"])
 
 

@@ -35,8 +35,17 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, database: str, table:
     location = os.path.join(warehouse_dir(spark), f"{database}.db", table,
                             f"v{stamp}-{run_id()}")
     rows.write.mode("errorifexists").parquet(location)
+    return register_table(spark, database, table, location, rows.schema)
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str, schema) -> str:
+    """Point catalog table ``database.table`` at the Parquet files in ``path`` with a declared
+    schema (extra columns in the files are ignored). The previous entry is dropped, which for
+    these external tables removes no files."""
+    ensure_database(spark, database)
+    name = f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return name
 
 

@@ -110,3 +110,15 @@ def test_merge_rewrites_only_touched_months(spark, small_dir, scratch):
     moved = {r["transaction_id"]: r["extracted_at"] for r in august.collect()}
     assert all(current[k] == v for k, v in moved.items())
     assert len(current) == t.select("transaction_id").distinct().count()
+
+
+def test_quarantine_leaves_clean_and_quarantined_tables(spark, odd_dir):
+    from kobo.sources.sheets import Sheets
+
+    failing = quality.quarantine_invalid_transactions(spark, odd_dir)
+    clean = spark.table("raw.clean_transactions")
+    held = spark.table("raw.quarantined_transactions")
+    assert clean.count() + held.count() == Sheets(spark, odd_dir).transactions.count()
+    assert held.select("source_file", "source_row").distinct().count() == failing.count()
+    assert held.where(F.size("reasons") == 0).count() == 0
+    assert "reasons" not in clean.columns
