@@ -16,6 +16,7 @@ MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
            "kobo.plans.insights", "kobo.plans.checks", "kobo.plans.headers",
            "kobo.plans.current_state", "kobo.plans.quality", "kobo.plans.analytics",
            "kobo.plans.sketches", "kobo.plans.territories", "kobo.plans.baskets",
+           "kobo.plans.reports",
            "kobo.streaming.exports")
 
 

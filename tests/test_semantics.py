@@ -210,3 +210,14 @@ def test_dataframe_columns_take_normalized_names(spark):
     clash = spark.createDataFrame([(1, 2)], ["Cost (NGN)", "Cost (USD)"])
     with pytest.raises(HeaderError):
         normalize_column_names(clash)
+
+
+def test_command_line_writes_a_result_folder(spark, small_dir, scratch):
+    import os
+
+    from kobo.__main__ import find_job, main
+
+    assert find_job("daily_reports").__name__ == "daily_reports"
+    out = os.path.join(scratch, "top")
+    main(["top_products", small_dir, "--out", out, "--cores", "2"])
+    assert spark.read.parquet(out).columns == ["product_name", "total_revenue_2024"]
