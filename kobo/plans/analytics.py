@@ -530,6 +530,32 @@ def revenue_by_outlet_type(spark: SparkSession, tables_dir: str,
         F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("n_distributors"),
     )
 
+
+def salesperson_target_gap(spark: SparkSession, tables_dir: str,
+                           sheets: Sheets | None = None) -> DataFrame:
+    """Each salesperson's monthly target against the revenue of their recorded current sales,
+    with the gap and the attainment percentage, per salesperson region and team."""
+    s = sheets or Sheets(spark, tables_dir)
+    sales = _dated_sales(s, ["transaction_date", "salesperson_id", "revenue_ngn"])
+    booked = sales.groupBy(
+        "salesperson_id", F.year("transaction_date").alias("year"),
+        F.month("transaction_date").alias("month"),
+    ).agg(F.sum(money("revenue_ngn")).alias("_sales"))
+    targets = s.monthly_targets.groupBy(
+        "salesperson_id", F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+    ).agg(F.max("target_revenue_ngn").alias("target"))
+    people = s.salespersons.select("salesperson_id", "region", "team")
+    joined = targets.join(people, "salesperson_id") \
+        .join(booked, ["salesperson_id", "year", "month"], "left")
+    sales_revenue = F.coalesce(F.col("_sales").cast("double"), F.lit(0.0))
+    return joined.select(
+        "salesperson_id", "region", "team", "year", "month", "target",
+        sales_revenue.alias("sales_revenue"),
+        (F.col("target") - sales_revenue).alias("gap"),
+        (ratio(sales_revenue, "target") * 100.0).alias("attainment_pct"),
+    )
+
 # Expected-result SQL (DuckDB) over the sheet tables, used by the tests.
 _CURRENT = """
 WITH latest AS (
@@ -855,3 +881,22 @@ SELECT COALESCE(o.outlet_type, 'unknown') AS outlet_type,
 FROM sales s LEFT JOIN outlets o ON s.distributor_id = o.distributor_id
 GROUP BY 1, 2
 """
+
+
+SALESPERSON_TARGET_GAP_SQL = _CURRENT + """
+, booked AS (
+  SELECT salesperson_id, CAST(year(transaction_date) AS INTEGER) AS year,
+         CAST(month(transaction_date) AS INTEGER) AS month, SUM(rev) AS s
+  FROM sales GROUP BY 1, 2, 3),
+targets AS (
+  SELECT salesperson_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+         MAX(target_revenue_ngn) AS target
+  FROM monthly_targets GROUP BY 1, 2, 3)
+SELECT t.salesperson_id, p.region, p.team, t.year, t.month, t.target,
+       COALESCE(CAST(b.s AS DOUBLE), 0) AS sales_revenue,
+       t.target - COALESCE(CAST(b.s AS DOUBLE), 0) AS gap,
+       COALESCE(CAST(b.s AS DOUBLE), 0) / NULLIF(t.target, 0) * 100 AS attainment_pct
+FROM targets t JOIN salespersons p ON t.salesperson_id = p.salesperson_id
+LEFT JOIN booked b ON t.salesperson_id = b.salesperson_id AND t.year = b.year
+ AND t.month = b.month
+"""

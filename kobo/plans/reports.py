@@ -38,6 +38,7 @@ REPORTS = {
     "daily_revenue_anomalies": a.daily_revenue_anomalies,
     "inactive_product_sales": a.inactive_product_sales,
     "revenue_by_outlet_type": a.revenue_by_outlet_type,
+    "salesperson_target_gap": a.salesperson_target_gap,
 }
 
 

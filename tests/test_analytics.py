@@ -30,6 +30,7 @@ CASES = [
     (a.daily_revenue_anomalies, a.DAILY_REVENUE_ANOMALIES_SQL),
     (a.inactive_product_sales, a.INACTIVE_PRODUCT_SALES_SQL),
     (a.revenue_by_outlet_type, a.REVENUE_BY_OUTLET_TYPE_SQL),
+    (a.salesperson_target_gap, a.SALESPERSON_TARGET_GAP_SQL),
 ]
 
 
