@@ -1,6 +1,6 @@
-"""Connected components of a bipartite graph with the large-star / small-star algorithm.
+"""Connected components with the large-star / small-star algorithm.
 
-Nodes on one side (say distributors) are linked when they share a node on the other side
+For a bipartite graph, nodes on one side (say distributors) are linked when they share a node on the other side
 (a salesperson). Both kinds of node go into one graph, numbered so that every node of the
 first kind sorts before every node of the second; each component is then labelled with its
 smallest node, which is a node of the first kind whenever the component has one.
@@ -65,6 +65,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable over ``edges`` (a, b), for every node.
+
+    Edges may repeat, point either way or join a node to itself.
+    """
+    checkpoint_root(edges.sparkSession)
+    current, before = edges.select("a", "b").distinct().checkpoint(), None
+    while True:
+        # Equal counts and hashes mean that the round changed no edge.
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        current, before = _small_star(_large_star(current)).checkpoint(), state
+    # At the fixed point every component is a star around its smallest node.
+    both = _both_ways(current).groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("component"))
+    alone = edges.where("a = b").select("a", F.col("a").alias("component"))
+    return both.unionByName(alone).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
+
+
 def bipartite_components(spark: SparkSession, edges: DataFrame, node: str,
                          connector: str) -> DataFrame:
     """(node, component_id, component_size) for every ``node`` appearing in ``edges``;
@@ -78,17 +97,8 @@ def bipartite_components(spark: SparkSession, edges: DataFrame, node: str,
             .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
         pairs = pairs.join(ids, connector).select(node, F.col("_id").alias(connector))
     current = pairs.select(_encode(F.col(node), False).alias("a"),
-                           _encode(F.col(connector), True).alias("b")).distinct().checkpoint()
-    while True:
-        following = _small_star(_large_star(current)).checkpoint()
-        changed = following.exceptAll(current).limit(1).count() + \
-            current.exceptAll(following).limit(1).count()
-        current = following
-        if changed == 0:
-            break
-    # At the fixed point every component is a star around its smallest node.
-    labels = _both_ways(current).groupBy("a").agg(
-        F.least(F.min("b"), F.first("a")).alias("label"))
+                           _encode(F.col(connector), True).alias("b"))
+    labels = connected_components(current).select(F.col("node").alias("a"), F.col("component").alias("label"))
     firsts = labels.where(F.col("a") < _side()).select(
         _decode_first_side(F.col("a")).alias(node),
         _decode_first_side(F.col("label")).alias("component_id"))
