@@ -17,6 +17,7 @@ Filling the Gap between MinHash and HyperLogLog", 2021).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ from kobo.operators.graph import connected_components
 from kobo.session import ship_package
 
 SHINGLE = 5
-#: At a similarity of 0.85, all 50 bands of 10 registers differ once in 60,000 pairs.
-BANDS, BAND_REGISTERS = 50, 10
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 500
+#: Bands are as wide as they can be while fewer pairs of the wanted similarity share none.
+MISSED = 2e-5
 #: Neighbouring steps of the register scale are this factor apart.
 BASE = 1.001
 #: Standard errors by which an estimate may fall short before a pair is ruled out.
@@ -86,22 +87,28 @@ def likely_similarity(own: np.ndarray, size: int, others: np.ndarray, sizes: np.
     return (s - np.sqrt(np.maximum(0, s**2 - 4 * REGISTERS * equal * (u * v)**2))) / (2 * REGISTERS * u * v)
 
 
+def band_width(percent: int) -> int:
+    """Registers in a band for a similarity: 10 for 85 percent, 8 for 80."""
+    return max(r for r in range(1, 40) if r == 1 or (1 - (percent / 100)**r)**(REGISTERS // r) <= MISSED)
+
+
 _SKETCH = "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    multipliers = mix(np.arange(50, 50 + BAND_REGISTERS, dtype=np.uint64)) | np.uint64(1)
-    place = mix(np.arange(900, 900 + BANDS, dtype=np.uint64))
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    count = REGISTERS // width
+    multipliers = mix(np.arange(50, 50 + width, dtype=np.uint64)) | np.uint64(1)
+    place = mix(np.arange(900, 900 + count, dtype=np.uint64))
     for batch in batches:
         sizes, sums, bands = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             sums.append((np.add.reduce(shingles), np.add.reduce(mix(shingles))))
             if len(shingles):
-                parts = registers(shingles).reshape(BANDS, BAND_REGISTERS).astype(np.uint64)
+                parts = registers(shingles)[:count * width].reshape(count, width).astype(np.uint64)
                 bands.append(mix((parts * multipliers).sum(axis=1, dtype=np.uint64) + place))
         pair = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-        ends = np.cumsum([0] + [BANDS * (n > 0) for n in sizes]).astype(np.int32)
+        ends = np.cumsum([0] + [count * (n > 0) for n in sizes]).astype(np.int32)
         values = np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(pair[:, 0].copy()), pa.array(pair[:, 1].copy()),
@@ -151,7 +158,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id are one document for the links.
     """
     ship_package(docs.sparkSession)
-    sketched = stored(docs.select("doc_id", "text").mapInArrow(_sketch, _SKETCH), "sketches")
+    sketched = stored(docs.select("doc_id", "text").mapInArrow(partial(_sketch, width=band_width(percent)), _SKETCH), "sketches")
     sets = ["n_shingles", "s1", "s2"]
     full = sketched.where("n_shingles > 0")
     classes = full.groupBy(*sets).agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
