@@ -26,7 +26,7 @@ from kobo.llm.word_hashes import BYTE_VALUES, Words, hash_words, mix, pieces
 from kobo.session import ship_package
 
 #: Labelled documents of each class that the model is fitted on, at most.
-FIT_DOCUMENTS = 2000
+FIT_DOCUMENTS = 1000
 #: Features are hashed into so many weights.
 WEIGHTS = 1 << 20
 #: Share of toxic documents in which a feature must occur to tell them from others.
