@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # the four separator controls U+001C to U+001F, which Python's str.isspace also counts.
 _WS = r"\s\x1c-\x1f"
 _EDGE_SPACE = rf"(?U)^[{_WS}]+|[{_WS}]+$"
-_BRACKETED = r"\(.*\)"
+_BRACKETED = r"(?s)\(.*\)"
 _NOT_WORD = rf"(?U)[^\p{{L}}\p{{N}}_{_WS}]"
 _SPACE_RUN = rf"(?U)[{_WS}]+"
 _UNDERSCORE_RUN = r"_+"
@@ -34,7 +34,7 @@ def normalize_header(raw: Column | str) -> Column:
     return F.regexp_replace(c, _UNDERSCORE_RUN, "_")
 
 
-_PY_BRACKETED = re.compile(r"\(.*\)")
+_PY_BRACKETED = re.compile(r"\(.*\)", re.DOTALL)
 _PY_NOT_WORD = re.compile(r"[^\w\s]")
 _PY_SPACE_RUN = re.compile(r"\s+")
 _PY_UNDERSCORE_RUN = re.compile(r"_+")

@@ -1,16 +1,16 @@
 """Versions of a sale: exact copies, re-exports and the current state.
 
 A sale (transaction_id) may be exported several times with changed values. Its current
-version has the greatest (extracted_at, source_file, source_row). The choice is made with a
-``max_by`` aggregate, so each map task already collapses the versions it holds before the
-shuffle and even a sale with a very large number of copies never lands whole on one task.
+version has the greatest (extracted_at, source_file, source_row). Spark keeps only the first
+row of each key in a task before it shuffles, so a sale with a very large number of copies
+never lands whole on one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kobo.functions.values import canonical
@@ -21,10 +21,8 @@ VERSION_ORDER = ("extracted_at", "source_file", "source_row")
 def latest_versions(rows: DataFrame, key: str = "transaction_id",
                     order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, all columns kept."""
-    picked = rows.groupBy(key).agg(
-        F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_latest")
-    )
-    return picked.select("_latest.*")
+    latest = Window.partitionBy(key).orderBy(*[F.desc_nulls_last(c) for c in order])
+    return rows.withColumn("_version", F.row_number().over(latest)).where("_version = 1").drop("_version")
 
 
 def drop_exact_copies(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,15 @@ from kobo.sources.snapshots import SnapshotTable
 
 def export_stream(spark: SparkSession, folder: str, pattern: str = "transactions.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of export rows from the files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(TRANSACTIONS).option("pathGlobFilter", pattern)
+    """Streaming DataFrame of export rows from the tables in ``folder`` matching ``pattern``.
+
+    A table may be a file or a folder of part files. The braces make the path a pattern, which
+    the file source expands to both.
+    """
+    reader = spark.readStream.schema(TRANSACTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def _run_to_end(query) -> None:
@@ -57,7 +61,7 @@ def start_current_state(rows: DataFrame, state_root: str, checkpoint: str,
     """Merge each micro-batch into the current-state table stored at ``state_root``."""
     spark = rows.sparkSession
     table = CurrentStateTable(spark, state_root)
-    label = os.path.basename(checkpoint.rstrip("/"))
+    label = checkpoint.rstrip("/")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, [f"{label}:{batch_id}"])
@@ -129,7 +133,7 @@ def start_daily_region_revenue(rows: DataFrame, distributors: DataFrame, root: s
     the two steps is repaired by the next batch and a replayed batch changes nothing."""
     spark = rows.sparkSession
     state, totals = _region_folders(spark, root)
-    label = os.path.basename(checkpoint.rstrip("/"))
+    label = checkpoint.rstrip("/")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state.merge(batch, [f"{label}:{batch_id}"])
@@ -218,7 +222,7 @@ def start_export_monitor(rows: DataFrame, table_root: str, checkpoint: str,
     (hour, workbook) counts replace their earlier values in a small stored table."""
     spark = rows.sparkSession
     table = SnapshotTable(spark, table_root)
-    label = os.path.basename(checkpoint.rstrip("/"))
+    label = checkpoint.rstrip("/")
     late = days_between("extracted_at", "transaction_date") >= late_days
     counts = rows.groupBy(F.window("extracted_at", "1 hour").alias("w"), "source_file").agg(
         F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"))
