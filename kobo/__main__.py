@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
            "kobo.plans.insights", "kobo.plans.checks", "kobo.plans.headers",
@@ -21,9 +22,10 @@ MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
 
 
 def find_job(name: str):
+    """The function called ``name`` that takes a session and a tables folder."""
     for module_name in MODULES:
         job = getattr(importlib.import_module(module_name), name, None)
-        if callable(job) and not name.startswith("_"):
+        if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
             return job
     raise SystemExit(f"no job named {name!r}")
 

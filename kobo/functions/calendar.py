@@ -39,12 +39,6 @@ def before(c: Column | str, day: dt.date | str) -> Column:
     return _col(c) < _midnight(day)
 
 
-def within_days(c: Column | str, first: dt.date | str, last: dt.date | str) -> Column:
-    """Timestamp on a calendar day from ``first`` to ``last``, both included."""
-    last_day = _as_date(last)
-    return on_or_after(c, first) & before(c, last_day + dt.timedelta(days=1))
-
-
 def _as_date(day: dt.date | str) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 

@@ -22,23 +22,6 @@ def canonical(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def parse_flag(c: Column | str, what: str = "flag") -> Column:
-    """Boolean from a word flag; NULL stays NULL and any other text fails the job."""
-    c = _col(c)
-    word = canonical(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("boolean"))
-        .when(word.isin(*TRUE_WORDS), F.lit(True))
-        .when(word.isin(*FALSE_WORDS), F.lit(False))
-        .otherwise(F.raise_error(F.concat(F.lit(f"unrecognised {what} value: "), c)))
-    )
-
-
-def is_true_word(c: Column | str) -> Column:
-    """True where the text is one of the true words; never fails."""
-    return F.coalesce(canonical(c).isin(*TRUE_WORDS), F.lit(False))
-
-
 def money(c: Column | str) -> Column:
     """A money value as an exact decimal of scale 4."""
     return _col(c).cast(MONEY)
@@ -53,11 +36,6 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(money(c)).cast("double")
 
 
-def money_total(c: Column | str) -> Column:
-    """Exact sum of money values as a double, 0 when nothing is summed."""
-    return F.coalesce(money_sum(c), F.lit(0.0))
-
-
 def round_pct2(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator x 100 rounded to two decimals, ties to even.
 

@@ -273,7 +273,9 @@ def quarterly_revenue_cube(spark: SparkSession, tables_dir: str,
     categories = s.products.select("product_id", "category")
     labelled = _with_region(per_key, s.distributors).join(categories, "product_id", "left") \
         .withColumn("category", F.coalesce(F.col("category"), F.lit(UNKNOWN)))
-    cube = labelled.cube("region", "category", "quarter").agg(
+    # The cube copies its input for every subtotal, so it gets one row per finest group.
+    finest = labelled.groupBy("region", "category", "quarter").agg(F.sum("revenue").alias("revenue"))
+    cube = finest.cube("region", "category", "quarter").agg(
         _total("revenue").alias("revenue"), F.grouping_id().alias("_gid"))
     return cube.select("region", "category", "quarter",
                        F.bit_count("_gid").cast("int").alias("grouping_level"), "revenue")

@@ -2,11 +2,11 @@
 
 A basket is the set of distinct products one distributor bought on one date. Pair counting
 works in three steps. Products in fewer than ``min_baskets`` baskets cannot be part of a
-frequent pair, so baskets are first cut down to the frequent products. Each task then counts
-the pairs of the baskets it holds with NumPy and emits one partial count per distinct pair,
-and a final aggregate adds the partial counts. A basket holds at most one entry per
-product, so its size is bounded by the catalogue; the shuffle carries partial counts per
-task, never one row per pair occurrence.
+frequent pair, so baskets are first cut down to the frequent products. Each batch of baskets
+is then counted with NumPy and gives one partial count per distinct pair, so a task never
+holds more than one batch. The aggregate that follows adds the partial counts, first within
+the task and then across tasks. A basket holds at most one entry per product, so its size is
+bounded by the catalogue.
 """
 
 from __future__ import annotations
@@ -27,22 +27,19 @@ _PAIR_SCHEMA = "product_a long, product_b long, baskets long"
 
 
 def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial pair counts of the baskets in one task (``items``: sorted product ids)."""
-    firsts, seconds = [], []
+    """Partial pair counts of each batch of baskets (``items``: sorted product ids)."""
     for batch in batches:
+        firsts, seconds = [], []
         for items in batch["items"]:
             ids = np.asarray(items, dtype=np.int64)
-            if len(ids) < 2:
-                continue
             i, j = np.triu_indices(len(ids), 1)
             firsts.append(ids[i])
             seconds.append(ids[j])
-    if not firsts:
-        return
-    pairs = pd.DataFrame({"product_a": np.concatenate(firsts),
-                          "product_b": np.concatenate(seconds)})
-    counts = pairs.groupby(["product_a", "product_b"], sort=False).size()
-    yield counts.rename("baskets").reset_index()
+        if firsts:
+            pairs = pd.DataFrame({"product_a": np.concatenate(firsts),
+                                  "product_b": np.concatenate(seconds)})
+            counts = pairs.groupby(["product_a", "product_b"], sort=False).size()
+            yield counts.rename("baskets").reset_index()
 
 
 def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:

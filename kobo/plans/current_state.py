@@ -11,7 +11,6 @@ same rows again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +53,7 @@ class CurrentStateTable:
         self.folder = MonthPartitionedFolder(spark, root, schema, "sale_month")
 
     def merge(self, incoming: DataFrame, units: list[str] | None = None) -> None:
-        if units and all(self.folder.has_unit(u) for u in units):
+        if units and self.folder.has_units(units):
             return
         rows = incoming.select(*TRANSACTIONS.fieldNames()).withColumn(
             "sale_month", month_start("transaction_date"))
@@ -140,58 +139,55 @@ def partitioned_sales_rows(transactions: DataFrame) -> DataFrame:
                        month_start("transaction_date").alias("sale_month"))
 
 
-def _partitioned_schema() -> T.StructType:
-    by_name = {f.name: f for f in TRANSACTIONS.fields}
-    return T.StructType([by_name[c] for c in PARTITIONED_SALES_COLUMNS]
-                        + [T.StructField("sale_month", T.DateType(), True)])
+class PartitionedSales:
+    """Current sale lines in a new folder with one plain partition per sale month.
+
+    Any Parquet reader sees exactly the current rows. Replacing a month removes its files,
+    so only the run that wrote the folder can do it, through this object; a folder that
+    already exists is refused.
+    """
 
+    def __init__(self, spark: SparkSession, transactions: DataFrame, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or work_folder(spark, "sales_by_month", run_id())
+        partitioned_sales_rows(transactions).hint("rebalance", "sale_month") \
+            .write.mode("errorifexists").partitionBy("sale_month").parquet(self.folder)
 
-def sales_folder(spark: SparkSession, folder: str) -> MonthPartitionedFolder:
-    """The month-partitioned folder of current sale lines at ``folder``."""
-    return MonthPartitionedFolder(spark, folder, _partitioned_schema(), "sale_month")
+    def replace_month(self, transactions: DataFrame, month: str) -> None:
+        """Recompute the month that starts on ``month`` and replace only its partition.
 
+        A rerun after a stop gives the same folder. A month left without rows reads as empty.
+        """
+        first = dt.date.fromisoformat(month)
+        rows = partitioned_sales_rows(transactions).where(F.col("sale_month") == F.lit(first))
+        rows.drop("sale_month").write.mode("overwrite").parquet(
+            os.path.join(self.folder, f"sale_month={first.isoformat()}"))
 
-def read_partitioned_sales(spark: SparkSession, folder: str, months: list | None = None) -> DataFrame:
-    return sales_folder(spark, folder).read(months)
+    def read(self) -> DataFrame:
+        return read_partitioned_sales(self.spark, self.folder)
 
 
-def _partition_folder(spark: SparkSession, tables_dir: str, folder: str | None) -> str:
-    if folder:
-        return folder
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return work_folder(spark, "sales_by_month", f"{digest}-{run_id()}")
+def read_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sale lines in ``folder``; a filter on sale_month skips the other months' files."""
+    by_name = {f.name: f for f in TRANSACTIONS.fields}
+    schema = T.StructType([by_name[c] for c in PARTITIONED_SALES_COLUMNS]
+                          + [T.StructField("sale_month", T.DateType())])
+    return spark.read.schema(schema).parquet(folder)
 
 
 def write_partitioned_sales(spark: SparkSession, tables_dir: str,
                             folder: str | None = None) -> DataFrame:
-    """Write current sale lines to a folder partitioned by sale month and read it back.
-
-    Every month is written as a new version and the folder's manifest switches to it, which
-    replaces the earlier contents for readers without deleting any file.
-    """
-    folder = _partition_folder(spark, tables_dir, folder)
-    sales_folder(spark, folder).write_all(
-        partitioned_sales_rows(Sheets(spark, tables_dir).transactions))
-    return read_partitioned_sales(spark, folder)
-
-
-def replace_month(spark: SparkSession, tables_dir: str, folder: str, month: str) -> None:
-    """Recompute one sale month from the transactions and replace only that month."""
-    chosen = dt.date.fromisoformat(month)
-    rows = partitioned_sales_rows(Sheets(spark, tables_dir).transactions)
-    sales_folder(spark, folder).replace_months(
-        rows.where(F.col("sale_month") == F.lit(chosen)), [chosen])
+    """Write current sale lines to a new folder partitioned by sale month and read it back."""
+    return PartitionedSales(spark, Sheets(spark, tables_dir).transactions, folder).read()
 
 
 def replace_month_partition(spark: SparkSession, tables_dir: str, folder: str | None = None,
                             month: str = "2024-08-01") -> DataFrame:
-    """Rebuild one month of the partitioned sales folder; builds the folder first if new."""
-    if folder is None:
-        folder = _partition_folder(spark, tables_dir, None)
-        sales_folder(spark, folder).write_all(
-            partitioned_sales_rows(Sheets(spark, tables_dir).transactions))
-    replace_month(spark, tables_dir, folder, month)
-    return read_partitioned_sales(spark, folder)
+    """Write the partitioned sales folder, then rebuild one month of it and read all back."""
+    transactions = Sheets(spark, tables_dir).transactions
+    sales = PartitionedSales(spark, transactions, folder)
+    sales.replace_month(transactions, month)
+    return sales.read()
 
 
 # Expected-result SQL (DuckDB) over the sheet tables, used by the tests.

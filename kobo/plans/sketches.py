@@ -1,6 +1,7 @@
-"""Approximate distinct counts and quantiles with bounded error.
+"""Distinct counts and quantiles with bounded error.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts, the Greenwald-Khanna
+Products per distributor are counted exactly: a distributor buys from one catalogue, so its
+distinct products are few and smaller than a sketch. The other jobs use Spark's mergeable sketches (HyperLogLog++ for distinct counts, the Greenwald-Khanna
 summary behind ``percentile_approx`` for quantiles): each map task builds a small sketch per
 group and only the sketches are shuffled, so a group holding a third of all rows costs no
 more shuffle than any other group.
@@ -23,11 +24,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_products_per_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct products each distributor bought, all history."""
+    """Number of distinct products each distributor bought, all history; the count is exact."""
     t = Sheets(spark, tables_dir).transactions.where(
         F.col("distributor_id").isNotNull() & F.col("product_id").isNotNull())
     return t.groupBy("distributor_id").agg(
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("double").alias("approx_products"))
+        F.count_distinct("product_id").cast("double").alias("approx_products"))
 
 
 def approx_daily_active_distributors(spark: SparkSession, tables_dir: str) -> DataFrame:

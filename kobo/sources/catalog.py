@@ -40,10 +40,17 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, database: str, table:
 
 def register_table(spark: SparkSession, database: str, table: str, path: str, schema) -> str:
     """Point catalog table ``database.table`` at the Parquet files in ``path`` with a declared
-    schema (extra columns in the files are ignored). The previous entry is dropped, which for
-    these external tables removes no files."""
+    schema (extra columns in the files are ignored).
+
+    An entry with the same schema is repointed in one step, so readers always find the table.
+    With another schema the entry is dropped, which for these external tables removes no
+    files, and made anew; a stop in between is mended by running the job again."""
     ensure_database(spark, database)
     name = f"{database}.{table}"
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+        return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return name

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kobo.session import run_id
-from kobo.sources.snapshots import SnapshotTable
+from kobo.sources.snapshots import SnapshotTable, nothing_stored
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # One row per month: the version folder holding it (NULL when the month has no rows) and,
@@ -46,8 +46,8 @@ class MonthPartitionedFolder:
             return {}
         return {m: (v, src) for m, v, src in current.collect()}
 
-    def has_unit(self, unit: str) -> bool:
-        return self.manifest.has_unit(unit)
+    def has_units(self, units: list[str]) -> bool:
+        return self.manifest.has_units(units)
 
     def committed_units(self) -> DataFrame:
         return self.manifest.committed_units()
@@ -68,7 +68,9 @@ class MonthPartitionedFolder:
         try:
             written = self.spark.read.schema(full).option("basePath", self.folder) \
                 .parquet(pattern).select(self.column).distinct().collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             written = []
         return version, {r[0] for r in written}
 

@@ -26,6 +26,11 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder isn't there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class SnapshotTable:
     """One writer per table: the object remembers the head it last read or committed, so a
     job reads the log once; other processes see new commits through their own objects."""
@@ -40,7 +45,9 @@ class SnapshotTable:
         """Committed log rows: version, snapshot folder, unit of work."""
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def head(self) -> tuple[int, str | None]:
@@ -65,8 +72,9 @@ class SnapshotTable:
     def committed_units(self) -> DataFrame:
         return self.log().where(F.col("unit").isNotNull()).select("unit").distinct()
 
-    def has_unit(self, unit: str) -> bool:
-        return self.log().where(F.col("unit") == unit).limit(1).count() > 0
+    def has_units(self, units: list[str]) -> bool:
+        """Whether every one of ``units`` is committed."""
+        return self.committed_units().where(F.col("unit").isin(units)).count() == len(set(units))
 
     def commit(self, rows: DataFrame | dict[str, DataFrame], units: list[str] | None = None) -> int:
         """Write ``rows`` (or several named parts) as the next snapshot, then record the units

@@ -231,7 +231,7 @@ def start_export_monitor(rows: DataFrame, table_root: str, checkpoint: str,
 
     def replace_counts(batch: DataFrame, batch_id: int) -> None:
         unit = f"{label}:{batch_id}"
-        if table.has_unit(unit):
+        if table.has_units([unit]):
             return
         stored = table.read(_MONITOR_SCHEMA)
         merged = batch if stored is None else stored.join(

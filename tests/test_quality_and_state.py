@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kobo.plans import checks, current_state, headers, quality
@@ -73,22 +74,35 @@ def test_replace_month_keeps_other_partitions(spark, small_dir, scratch):
     import glob
     import os
 
-    folder = f"{scratch}/by_month"
-    current_state.write_partitioned_sales(spark, small_dir, folder=folder)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/v=*/*.parquet")}
-    current_state.replace_month_partition(spark, small_dir, folder=folder, month="2024-08-01")
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/sale_month=*/v=*/*.parquet")}
-    untouched = {p for p in before if "sale_month=2024-08-01" not in p}
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    current_state.replace_month_partition(spark, small_dir, folder=folder, month="2024-08-01")
-    one_month = current_state.read_partitioned_sales(spark, folder).where("sale_month = '2024-08-01'")
+    from kobo.sources.sheets import Sheets
+
+    t = Sheets(spark, small_dir).transactions
+    sales = current_state.PartitionedSales(spark, t, f"{scratch}/by_month")
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{sales.folder}/sale_month=*/*.parquet")
+                if "sale_month=2024-08-01" not in p}
+
+    before = files()
+    for _ in range(2):
+        sales.replace_month(t, "2024-08-01")
+        assert before and files() == before
+        # An ordinary reader, which knows nothing of how the folder was written.
+        plain = spark.read.parquet(sales.folder)
+        assert_same_rows(plain.collect(), duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL)[1])
+    one_month = sales.read().where("sale_month = '2024-08-01'")
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         one_month.explain()
     assert "PartitionFilters: [isnotnull(sale_month" in plan.getvalue()
-    _, expected = duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL
-                              + " WHERE sale_month = DATE '2024-08-01'")
-    assert_same_rows(one_month.collect(), expected)
+    assert one_month.count() > 0
+    sales.replace_month(t.where("transaction_date < '2024-08-01'"), "2024-08-01")
+    assert one_month.sparkSession.read.parquet(sales.folder).where("sale_month = '2024-08-01'").count() == 0
+
+
+def test_partitioned_sales_refuse_an_existing_folder(spark, small_dir, scratch):
+    with pytest.raises(AnalysisException):
+        current_state.write_partitioned_sales(spark, small_dir, folder=scratch)
 
 
 def test_merge_rewrites_only_touched_months(spark, small_dir, scratch):
