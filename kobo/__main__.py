@@ -3,7 +3,7 @@
     python -m kobo JOB TABLES_DIR [--show N] [--out FOLDER] [--cores N]
 
 JOB is a job name such as ``top_products`` or ``refresh_warehouse``; TABLES_DIR holds the
-sheet tables. Without ``--out`` the first rows are printed; with it the result is written as
+sheet tables (for ``load_workbooks``, the workbooks). Without ``--out`` the first rows are printed; with it the result is written as
 Parquet to a new folder. On a cluster, start it with spark-submit instead of a local session.
 """
 
@@ -17,15 +17,18 @@ MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
            "kobo.plans.insights", "kobo.plans.checks", "kobo.plans.headers",
            "kobo.plans.current_state", "kobo.plans.quality", "kobo.plans.analytics",
            "kobo.plans.sketches", "kobo.plans.territories", "kobo.plans.baskets",
-           "kobo.plans.reports",
+           "kobo.plans.reports", "kobo.plans.workbook_load",
            "kobo.streaming.exports")
 
+# A job takes a session and the folder of sheet tables, or of workbooks.
+JOB_INPUTS = (["spark", "tables_dir"], ["spark", "folder"])
+
 
 def find_job(name: str):
-    """The function called ``name`` that takes a session and a tables folder."""
+    """The function called ``name`` that takes a session and a folder."""
     for module_name in MODULES:
         job = getattr(importlib.import_module(module_name), name, None)
-        if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
+        if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] in JOB_INPUTS:
             return job
     raise SystemExit(f"no job named {name!r}")
 

@@ -10,8 +10,10 @@ it with its declared types.
 Cells are read as the spreadsheet stores them: shared and inline strings, numbers, booleans
 and cached formula results; blank cells and the usual missing-value tokens become NULL.
 Dates stored as serial day numbers are converted with the workbook's epoch (1900 or 1904);
-dates stored as text are parsed. A sheet whose normalized headers are empty or repeated is
-refused: its rows are not loaded and it is listed by ``refused_sheets``.
+dates stored as text are parsed. A sheet whose normalized headers are empty or repeated, or
+that has values under no header, is refused: its rows are not loaded and it is listed by
+``refused_sheets``, as are sheets of other names and damaged files. Values that don't fit
+their column's type are NULL in the typed tables and listed by ``unfit_values``.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ import os
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -46,6 +51,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+#: Decoded rows that a task hands on together.
+ROWS_AT_A_TIME = 10_000
+
 DECODED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("sheet_name", T.StringType()),
@@ -112,8 +120,6 @@ def _cell_value(cell, strings: list[str]) -> str | None:
             return None
         else:
             value = v.text
-    if value is None or value in MISSING_TOKENS:
-        return None
     return value
 
 
@@ -139,31 +145,48 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[
             yield row_num, values
 
 
+def _present(values: dict[int, str]) -> dict[int, str]:
+    return {i: v for i, v in values.items() if v not in MISSING_TOKENS}
+
+
+def _header(rows: Iterator[tuple[int, dict]]) -> tuple[list[str], str | None]:
+    """Normalized headers of a sheet, and why it is refused if it is. Reads the sheet to its
+    end, since values may stand under a column without a header."""
+    _, first = next(rows, (0, {}))
+    raw = {i: v for i, v in first.items() if v.strip()}
+    names = [normalize_header_text(raw.get(i, "")) for i in range(max(raw, default=-1) + 1)]
+    filled = max((max(_present(values), default=-1) for _, values in rows), default=-1)
+    if not names or "" in names or filled >= len(names):
+        return names, "empty header"
+    return names, "repeated header" if len(set(names)) < len(names) else None
+
+
 def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
-    """Rows of DECODED_SCHEMA for one workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+    """Rows of DECODED_SCHEMA for one workbook.
+
+    Every sheet gives one row without cells, which says whether and why it is refused, and a
+    sheet that isn't refused one more for each of its rows that holds a value. A file that
+    can't be read to its end gives a single row without a sheet name.
+    """
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
         strings = _shared_strings(zf)
         sheets, date1904 = _sheets(zf)
-        for sheet_name, part in sheets:
-            rows = _sheet_rows(zf, part, strings)
-            header = next(rows, None)
-            if header is None:
-                continue
-            _, raw = header
-            width = max(raw) + 1 if raw else 0
-            names = [normalize_header_text(raw.get(i, "")) for i in range(width)]
-            problem = None
-            if any(n == "" for n in names):
-                problem = "empty header"
-            elif len(set(names)) < len(names):
-                problem = "repeated header"
-            if problem:
-                yield (file_name, sheet_name, None, None, date1904, problem)
-                continue
-            for row_num, values in rows:
-                cells = {names[i]: v for i, v in values.items() if i < width}
-                if cells:
-                    yield (file_name, sheet_name, row_num, cells, date1904, None)
+        headers = [_header(_sheet_rows(zf, part, strings)) if name in SHEET_NAMES.values() else ([], "unknown sheet")
+                   for name, part in sheets]
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, RuntimeError):
+        yield (file_name, None, None, None, None, "damaged file")
+        return
+    for (sheet_name, part), (names, problem) in zip(sheets, headers):
+        yield (file_name, sheet_name, None, None, date1904, problem)
+        if problem:
+            continue
+        rows = _sheet_rows(zf, part, strings)
+        next(rows)
+        for row_num, values in rows:
+            cells = {names[i]: v for i, v in _present(values).items()}
+            if cells:
+                yield (file_name, sheet_name, row_num, cells, date1904, None)
 
 
 def _decode_batches(root: str):
@@ -171,12 +194,10 @@ def _decode_batches(root: str):
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                name = path[len(prefix):] if path.startswith(prefix) else path
-                out.extend(decode_workbook(name, bytes(content)))
-            if out:
-                yield pd.DataFrame(out, columns=DECODED_SCHEMA.fieldNames())
+                rows = decode_workbook(path.removeprefix(prefix), bytes(content))
+                while some := list(islice(rows, ROWS_AT_A_TIME)):
+                    yield pd.DataFrame(some, columns=DECODED_SCHEMA.fieldNames())
 
     return decode
 
@@ -225,7 +246,7 @@ def project_sheet(decoded: DataFrame, table: str) -> DataFrame:
     """One typed table from the decoded rows. For transactions the workbook path and row
     number fill source_file and source_row; extracted_at is not stored in workbooks."""
     sheet = SHEET_NAMES[table]
-    rows = decoded.where((F.col("sheet_name") == sheet) & F.col("refused").isNull())
+    rows = decoded.where((F.col("sheet_name") == sheet) & F.col("cells").isNotNull())
     columns = []
     for field in SCHEMAS[table].fields:
         if table == "transactions" and field.name in EXPORT_COLUMNS:
@@ -241,9 +262,28 @@ def project_sheet(decoded: DataFrame, table: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> dict[str, DataFrame]:
     """The six sheets of every workbook under ``folder`` as typed tables, keyed by table."""
-    decoded = decode_folder(spark, folder, pattern)
+    return typed_sheets(decode_folder(spark, folder, pattern))
+
+
+def typed_sheets(decoded: DataFrame) -> dict[str, DataFrame]:
     return {table: project_sheet(decoded, table) for table in SHEET_NAMES}
 
 
+def unfit_values(decoded: DataFrame) -> DataFrame:
+    """(file_name, sheet_name, row_num, column_name, value) of every cell text that doesn't
+    fit the type of its column and is therefore NULL in the typed table."""
+    found = []
+    for table, sheet in SHEET_NAMES.items():
+        cells = []
+        for field in SCHEMAS[table].fields:
+            text = F.col("cells")[field.name]
+            unfit = text.isNotNull() & _typed(text, field.dataType, F.col("date1904")).isNull()
+            cells.append(F.when(unfit, F.struct(F.lit(field.name).alias("column_name"), text.alias("value"))))
+        found.append(decoded.where((F.col("sheet_name") == sheet) & F.col("cells").isNotNull())
+                     .select("file_name", "sheet_name", "row_num", F.explode(F.array_compact(F.array(*cells))).alias("cell"))
+                     .select("file_name", "sheet_name", "row_num", "cell.*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def refused_sheets(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("refused").isNotNull()).select("file_name", "sheet_name", "refused")
