@@ -3,8 +3,8 @@
     python -m kobo JOB TABLES_DIR [--show N] [--out FOLDER] [--cores N]
 
 JOB is a job name such as ``top_products`` or ``refresh_warehouse``; TABLES_DIR holds the
-sheet tables (for ``load_workbooks``, the workbooks). Without ``--out`` the first rows are printed; with it the result is written as
-Parquet to a new folder. On a cluster, start it with spark-submit instead of a local session.
+sheet tables (for ``load_workbooks``, the workbooks). Without ``--out`` the first rows are
+printed; with it the result is written as Parquet to a new folder. On a cluster, start it with spark-submit instead of a local session.
 """
 
 from __future__ import annotations
