@@ -81,3 +81,21 @@ def test_totals_are_repaired_after_a_stop(spark, small_dir, scratch):
     exports.refresh_totals(state, totals, distributors)
     assert_same_rows(exports.read_daily_region_revenue(spark, scratch).collect(),
                      duckdb_rows(small_dir, exports.DAILY_REGION_REVENUE_SQL)[1])
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_reads_a_table_of_many_part_files(spark, small_dir, scratch, job, sql):
+    for table in ("transactions", "distributors"):
+        read_sheet(spark, small_dir, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert_same_rows(job(spark, scratch).collect(), duckdb_rows(small_dir, sql)[1])
+
+
+def test_streams_with_checkpoints_of_one_name_lose_nothing(spark, small_dir, scratch):
+    from kobo.plans.current_state import CurrentStateTable
+
+    state = os.path.join(scratch, "state")
+    for path in _arrivals(small_dir, os.path.join(scratch, "arrivals"), 2):
+        rows = exports.export_stream(spark, os.path.dirname(path), pattern=os.path.basename(path))
+        checkpoint = os.path.join(scratch, os.path.basename(path) + "-stream", "checkpoint")
+        exports.start_current_state(rows, state, checkpoint).awaitTermination()
+    assert_same_rows(CurrentStateTable(spark, state).read().collect(), duckdb_rows(small_dir, LATEST_VERSIONS_SQL)[1])
