@@ -39,9 +39,10 @@ CLASSES = [
     (r"^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.5),
     (r"^[0-9A-Za-z+/_=-]+$", 3.75),
 ]
-#: Harmless strings that look random: UUIDs, content digests, the alphabet, documented examples.
+#: Harmless strings that look random: UUIDs, content digests, the alphabet, documented examples, words
+#: joined by marks. The joined words repeat possessively, since backtracking needs a stack as deep as they are many.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^sha(?:1|256|384|512)-"
-           r"|abcdefghijklmnop|0123456789|example|^[a-z]+(?:[/_=-][a-z]+)+[0-9]*$")
+           r"|abcdefghijklmnop|0123456789|example|^[a-z]+(?:[/_=-][a-z]+)++[0-9]*$")
 
 _SPAN = "struct<start:bigint,kind:int,end:bigint>"
 
