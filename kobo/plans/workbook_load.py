@@ -1,4 +1,4 @@
-"""The daily load from a folder of export workbooks into the raw layer."""
+"""The daily load from export workbooks into the raw layer."""
 
 from __future__ import annotations
 
@@ -11,19 +11,28 @@ from kobo.operators.cleaning import RETURNED
 from kobo.plans.warehouse import write_raw_layer
 from kobo.sources.catalog import RAW, overwrite_table
 from kobo.sources.sheets import SHEET_NAMES
-from kobo.sources.workbooks import decode_folder, typed_sheets, unfit_values
+from kobo.sources.workbooks import decode_files, decode_folder, typed_sheets, unfit_values
 
 _STATUS = {"unknown sheet": "unknown_sheet", "damaged file": "damaged_file"}
 
 
 def load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the six raw tables from the workbooks in ``folder``; report on every sheet.
+    """Replace the six raw tables from the workbooks in ``folder``; report on every sheet."""
+    return load_decoded(spark, decode_folder(spark, folder))
+
+
+def load_workbook_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The same from workbooks that a table holds as rows of (file_name, content)."""
+    return load_decoded(spark, decode_files(files))
+
+
+def load_decoded(spark: SparkSession, decoded: DataFrame) -> DataFrame:
+    """Replace the six raw tables from decoded workbooks; report on every sheet.
 
     The report has one row per file and sheet: its status (loaded, bad_header, unknown_sheet
     or damaged_file), the rows it gave to its raw table and the values that became NULL
     because they don't fit their column. Table ``raw.unfit_values`` lists those values.
     """
-    decoded = decode_folder(spark, folder)
     write_raw_layer(spark, SimpleNamespace(**typed_sheets(decoded)))
     unfit = spark.table(overwrite_table(spark, unfit_values(decoded), RAW, "unfit_values"))
 

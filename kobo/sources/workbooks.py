@@ -189,13 +189,11 @@ def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
                 yield (file_name, sheet_name, row_num, cells, date1904, None)
 
 
-def _decode_batches(root: str):
-    prefix = root.rstrip("/") + "/"
-
+def _decode_batches(prefix: str = ""):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_workbook(path.removeprefix(prefix), bytes(content))
+            for name, content in zip(batch["file_name"], batch["content"]):
+                rows = decode_workbook(name.removeprefix(prefix), bytes(content or b""))
                 while some := list(islice(rows, ROWS_AT_A_TIME)):
                     yield pd.DataFrame(some, columns=DECODED_SCHEMA.fieldNames())
 
@@ -208,11 +206,26 @@ def decode_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     ship_package(spark)
     checkpoint_root(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true").load(folder).select("path", "content")
-    decoded = files.mapInPandas(_decode_batches(_qualified(folder)), DECODED_SCHEMA)
+        .option("recursiveFileLookup", "true").load(folder) \
+        .select(F.col("path").alias("file_name"), "content")
+    decoded = files.mapInPandas(_decode_batches(_qualified(folder).rstrip("/") + "/"), DECODED_SCHEMA)
     return decoded.checkpoint()
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decoded rows of workbooks that a table holds as (file_name, content), checkpointed once.
+
+    Many workbooks fit into one part of such a table, so they are dealt out to the tasks first.
+    A file without content counts as damaged.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = files.select("file_name", "content").repartition(tasks, "file_name")
+    return dealt.mapInPandas(_decode_batches(), DECODED_SCHEMA).checkpoint()
+
+
 def _qualified(folder: str) -> str:
     """The folder as the binaryFile source spells paths (with a file system scheme)."""
     folder = folder.rstrip("/")

@@ -88,3 +88,18 @@ def test_load_reports_refused_sheets_and_unfit_values(spark, tmp_path):
     assert [(r["transaction_id"], r["distributor_id"], r["is_missing_distributor"]) for r in loaded] \
         == [("t1", "Unknown", True), ("t3", "Unknown", True)]
     assert spark.table("raw.raw_products").count() == 0
+
+
+def test_load_from_a_table_of_files(spark, tmp_path):
+    from kobo.plans.workbook_load import load_workbook_files
+
+    # Made-up workbook; "soon" is deliberately no date.
+    _write_book(tmp_path / "a.xlsx", {"Distributors": [["Distributor ID", "Onboarding Date"], ["1", "soon"], ["2", ""]],
+                                      "products": [["Product ID"], ["1"]]})
+    content = (tmp_path / "a.xlsx").read_bytes()
+    files = spark.createDataFrame([("in/a.xlsx", content), ("in/cut.xlsx", content[:300]), ("in/none.xlsx", None)],
+                                  "file_name string, content binary")
+    assert {tuple(r) for r in load_workbook_files(spark, files).collect()} == {
+        ("in/a.xlsx", "Distributors", "loaded", 2, 1), ("in/a.xlsx", "products", "unknown_sheet", 0, 0),
+        ("in/cut.xlsx", None, "damaged_file", 0, 0), ("in/none.xlsx", None, "damaged_file", 0, 0)}
+    assert {r["distributor_id"] for r in spark.table("raw.raw_distributors").collect()} == {1, 2}
