@@ -14,7 +14,7 @@ documents and in hardly any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from kobo.llm.word_hashes import BYTE_VALUES, Words, hash_words, mix, pieces
 from kobo.session import ship_package
 
 #: Labelled documents of each class that the model is fitted on, at most.
-FIT_DOCUMENTS = 1000
+FIT_DOCUMENTS = 2000
 #: Features are hashed into so many weights.
 WEIGHTS = 1 << 20
 #: Share of toxic documents in which a feature must occur to tell them from others.
@@ -37,6 +37,8 @@ CONTRAST = 50
 BEGINNINGS = range(4, 13)
 #: Windows of words that the field is trained on.
 WINDOW = 32
+#: Texts whose features are counted at a time.
+TEXTS_AT_A_TIME = 256
 
 _APART = np.ones(256, bool)
 _APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -67,6 +69,24 @@ def word_features(words: Words) -> np.ndarray:
     return out
 
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of each distinct word, each word's row in them, and where each text begins.
+
+    Texts repeat most of their words, so this is far smaller than a row of features for every word.
+    """
+    hashes, features, rows, first, known = [], [], [], [np.zeros(1, int)], 0
+    for begin, end in pieces(texts):
+        words = hash_words(texts.slice(begin, end - begin), _APART)
+        found, at, row = np.unique(words.hashes, return_index=True, return_inverse=True)
+        hashes.append(found)
+        features.append(word_features(replace(words, start=words.start[at], length=words.length[at], hashes=found)))
+        rows.append((row + known).astype(np.int32))
+        first.append(words.first[1:] + first[-1][-1])
+        known += len(found)
+    _, at, row = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    return np.concatenate(features)[at], row.astype(np.int32)[np.concatenate(rows)], np.concatenate(first)
+
+
 def messages(scores: np.ndarray, first: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward messages of all texts, which ``first`` delimits, side by side.
 
@@ -117,25 +137,32 @@ def _ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
     return x
 
 
-def label_words(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Labels words of toxic documents by what their features say about documents."""
+def label_words(features: np.ndarray, words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Labels words of toxic documents by what their features say about documents.
+
+    ``words`` are rows of ``features``.
+    """
     text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    seen = np.unique(text[:, None].astype(np.int64) * WEIGHTS + features)
-    number, inside = seen % WEIGHTS, toxic[seen // WEIGHTS]
-    bad = np.bincount(number[inside], minlength=WEIGHTS)
-    good = np.bincount(number[~inside], minlength=WEIGHTS)
+    bad, good = np.zeros(WEIGHTS, int), np.zeros(WEIGHTS, int)
+    for begin in range(0, len(toxic), TEXTS_AT_A_TIME):
+        some = slice(first[begin], first[min(begin + TEXTS_AT_A_TIME, len(toxic))])
+        seen = np.unique(text[some, None] * WEIGHTS + features[words[some]])
+        number, inside = seen % WEIGHTS, toxic[seen // WEIGHTS]
+        bad += np.bincount(number[inside], minlength=WEIGHTS)
+        good += np.bincount(number[~inside], minlength=WEIGHTS)
     # Classes may be sampled at different rates, so shares are compared.
     # A passage that a few toxic documents share would make all its words suspicious.
     telling = (bad >= np.maximum(3, COMMON * toxic.sum())) & (bad / max(1, toxic.sum()) 
                                        > CONTRAST * (good + 0.5) / max(1, (~toxic).sum()))
     telling[0] = False
-    return toxic[text] & telling[features].any(axis=1)
+    return toxic[text] & telling[features].any(axis=1)[words]
 
 
-def fit_field(features: np.ndarray, labels: np.ndarray, first: np.ndarray, steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def fit_field(features: np.ndarray, words: np.ndarray, labels: np.ndarray, first: np.ndarray,
+              steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and label-pair weights of greatest penalised likelihood.
 
-    Texts are cut into windows. All windows with a toxic word count, and as many others.
+    ``words`` are rows of ``features``. Texts are cut into windows. All windows with a toxic word count, and as many others.
     """
     begins = np.concatenate([np.arange(a, b, WINDOW) for a, b in zip(first[:-1], first[1:])] or [np.zeros(0, int)])
     ends = np.minimum(begins + WINDOW, np.append(begins[1:], first[-1]))
@@ -144,10 +171,11 @@ def fit_field(features: np.ndarray, labels: np.ndarray, first: np.ndarray, steps
     others = np.flatnonzero(~marked)
     others = others[:: max(1, len(others) // max(10_000, 4 * int(marked.sum())))]
     chosen = np.sort(np.concatenate([np.flatnonzero(marked), others]))
-    words = np.concatenate([np.arange(begins[i], ends[i]) for i in chosen])
+    places = np.concatenate([np.arange(begins[i], ends[i]) for i in chosen])
     edges = np.concatenate([[0], np.cumsum(ends[chosen] - begins[chosen])])
-    used, numbers = np.unique(features[words], return_inverse=True)
-    numbers, truth, real = numbers.reshape(len(words), -1), labels[words].astype(int), used > 0
+    present, words = np.unique(words[places], return_inverse=True)
+    used, numbers = np.unique(features[present], return_inverse=True)
+    numbers, truth, real = numbers.reshape(len(present), -1), labels[places].astype(int), used > 0
     previous = np.concatenate([[0], truth[:-1]])
     starts = edges[:-1]
     previous[starts] = 0
@@ -155,10 +183,11 @@ def fit_field(features: np.ndarray, labels: np.ndarray, first: np.ndarray, steps
 
     def gradient(x: np.ndarray) -> np.ndarray:
         odds = x[-4:].reshape(2, 2)
-        scores = (x[:-4] * real)[numbers].sum(axis=1)
+        scores = (x[:-4] * real)[numbers].sum(axis=1)[words]
         forward, backward = messages(scores, edges, odds)
         chance = forward * backward / (1 + forward * backward)
-        up = np.bincount(numbers.ravel(), np.repeat(truth - chance, numbers.shape[1]), len(used))
+        missing = np.bincount(words, truth - chance, len(present))
+        up = np.bincount(numbers.ravel(), np.repeat(missing, numbers.shape[1]), len(used))
         before = np.concatenate([[0.0], forward[:-1]])
         before[starts] = 0
         after = np.exp(np.clip(scores, -30, 30)) * backward
@@ -180,25 +209,20 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Toxicit
     """
     share = min(max(toxic_share, 1e-4), 1 - 1e-4)
     prior = np.array([np.log(share / (1 - share)), 0.0, 0.0])
-    features, first = [], [np.zeros(1, int)]
-    for begin, end in pieces(texts):
-        words = hash_words(texts.slice(begin, end - begin), _APART)
-        features.append(word_features(words))
-        first.append(words.first[1:] + first[-1][-1])
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), np.zeros((2, 2)), prior)
-    features, first = np.concatenate(features), np.concatenate(first)
+    features, words, first = distinct_words(texts)
 
     for_field = np.arange(len(toxic)) % 3 != 2
     text = np.repeat(np.arange(len(toxic)), np.diff(first))
     own = for_field[text]
     own_first = np.concatenate([[0], np.cumsum(np.diff(first)[for_field])])
-    labels = label_words(features[own], own_first, toxic[for_field])
+    labels = label_words(features, words[own], own_first, toxic[for_field])
     if not labels.any():
         return ToxicityModel(np.zeros(WEIGHTS, np.float32), np.zeros((2, 2)), prior)
-    table, odds = fit_field(features[own], labels, own_first)
+    table, odds = fit_field(features, words[own], labels, own_first)
 
-    seen = _summary(toxic_chances(table[features].sum(axis=1), first, odds), first)[~for_field]
+    seen = _summary(toxic_chances(table[features].sum(axis=1)[words], first, odds), first)[~for_field]
     truth = toxic[~for_field].astype(float)
     rate = min(max(truth.mean(), 1e-4), 1 - 1e-4)
     importance = np.where(truth == 1, share / rate, (1 - share) / (1 - rate))

@@ -133,6 +133,17 @@ def test_toxic_words_are_learned_and_found(spark):
     assert all(0 <= r.score < 0.5 for r in toxicity.score_documents(odd, untaught).collect())
 
 
+def test_rarer_toxic_words_are_learned_from_many_documents(spark):
+    # "zorgface" and "blimhead" are insults made up for the test; one toxic document in 40 has the second.
+    rows = [(i, f"word{i % 97} word{i % 89} " + ("blimhead" if i % 80 == 0 else "zorgface" if i % 2 == 0 else "kind"), i % 2 == 0)
+            for i in range(4000)]
+    docs = spark.createDataFrame([(i, f"{text} word{i % 83} no{i}", int(toxic)) for i, text, toxic in rows],
+                                 "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_documents(spark.createDataFrame([(1, "a blimhead b")], "doc_id long, text string"), model).first()
+    assert [tuple(s) for s in found.spans] == [(2, 10)]
+
+
 def test_rule_order_never_changes_who_is_kept(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame(
