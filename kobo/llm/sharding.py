@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kobo.llm.text import documents, stored
+from kobo.session import run_id, work_folder
 
 SHARD_BYTES = 1 << 26
 #: Bits below which addresses are counted before the directory is built.
@@ -67,12 +68,30 @@ def split_by_size(rows: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     directory = fits.withColumn("_n", F.row_number().over(first)).where("_n = 1").select(
         "_depth", "_cell", "shard_depth", "shard_bytes",
         F.substring(F.lpad(F.bin("start"), 64, "0"), F.lit(1), F.col("shard_depth")).alias("shard"))
-    return placed.join(directory, ["_depth", "_cell"]).drop("_depth", "_cell")
+    # Stored, its size is known, and the rows needn't be shuffled to meet a small one.
+    return placed.join(stored(directory, "shard-directory"), ["_depth", "_cell"]).drop("_depth", "_cell")
+
+
+def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """Stores whole documents by shard in ``folder``, which must not exist yet, and reads them back.
+
+    Every shard is a folder of its own, named by its bits after ``part=s``, with at most ``limit`` bytes
+    of text. Needs doc_id and text; shard, shard_depth and shard_bytes are added to the columns.
+    """
+    # The addresses hold places in the table, so they are stored before they are counted.
+    rows = stored(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        address(F.col("doc_id")).alias("address")), "shard-rows", compression="zstd")
+    placed = split_by_size(rows, limit).select("_row.*", "shard", "shard_depth", "shard_bytes")
+    # A folder's name can't be empty, and bits alone would be read as a number.
+    parts = placed.withColumn("part", F.concat(F.lit("s"), "shard"))
+    parts.repartition("part").write.partitionBy("part").option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document, at most 64 MiB of text in each."""
-    rows = documents(spark, tables).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        address(F.col("doc_id")).alias("address"))
-    return split_by_size(stored(rows, "shard-rows")).select("doc_id", "n_bytes", "shard", "shard_depth", "shard_bytes")
+    """Cuts the documents into shards of at most 64 MiB of text and lists what each shard holds."""
+    written = write_shards(documents(spark, tables), work_folder(spark, "llm", f"shards-{run_id()}"))
+    return written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "shard", "shard_depth", "shard_bytes")

@@ -82,6 +82,22 @@ def test_shards_keep_to_their_limit_when_one_key_dominates(spark):
     assert sharding.split_by_size(addressed.limit(0)).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, texts, scratch):
+    docs = spark.createDataFrame([(i % 40, t, i) for i, t in enumerate(texts)] + [(None, "no id", -1)],
+                                 "doc_id long, text string, address long")
+    for limit in (300, 1 << 20):
+        folder = f"{scratch}/shards-{limit}"
+        found = sharding.write_shards(docs, folder, limit).collect()
+        assert sorted(map(str, (r[:3] for r in found))) == sorted(map(str, map(tuple, docs.collect())))
+        shards = {r.shard for r in found}
+        assert (len(shards) > 1) == (limit == 300)
+        for shard in shards:
+            held = spark.read.parquet(f"{folder}/part=s{shard}").collect()
+            size = sum(len(r.text or "") for r in held)
+            assert {(r.shard, r.shard_bytes) for r in held} == {(shard, size)} and (size <= limit or len(held) == 1)
+    assert sharding.write_shards(docs.limit(0), f"{scratch}/none").count() == 0
+
+
 def _targets(sizes, weights, share, most):
     """Targets by raising all that are still free, one full source at a time."""
     full, total = set(), sum(sizes)
