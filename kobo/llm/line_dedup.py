@@ -19,6 +19,8 @@ from kobo.llm.text import SPACES, ascii_lower, documents, lines, stored, with_te
 KEY = ["h1", "h2"]
 #: Runs that a level collects before they are merged.
 FANOUT = 4
+#: Batches that a table is taken in: the first level fills and is merged before the last one comes.
+BATCHES = FANOUT + 1
 
 
 def line_key(line: Column) -> Column:
@@ -68,7 +70,7 @@ class LineRuns:
         return self._merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= self.min_docs)
 
 
-def without_repeated_lines(docs: DataFrame, min_docs: int = 3, batches: int = 3,
+def without_repeated_lines(docs: DataFrame, min_docs: int = 3, batches: int = BATCHES,
                            count: str | None = None) -> DataFrame:
     """``docs`` with repeated lines gone from all but the largest doc_id that holds them.
 
