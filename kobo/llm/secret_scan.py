@@ -33,16 +33,18 @@ KINDS = [*KNOWN, "entropy"]
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Character class of a candidate and the bits per character that make a window of it random.
-#: A class needs digits and letters both: long words and long numbers are neither.
+#: Long numbers are in none. Without digits, more is asked than long words reach.
 CLASSES = [
+    (r"^[A-Za-z+/_=-]+$", 3.75),
     (r"^[0-9a-fA-F]+$", 3.0),
     (r"^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.5),
     (r"^[0-9A-Za-z+/_=-]+$", 3.75),
 ]
 #: Harmless strings that look random: UUIDs, content digests, the alphabet, documented examples, words
-#: joined by marks. The joined words repeat possessively, since backtracking needs a stack as deep as they are many.
+#: joined by marks or by capitals. The joined words repeat possessively, since backtracking needs a stack as deep as they are many.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^sha(?:1|256|384|512)-"
-           r"|abcdefghijklmnop|0123456789|example|^[a-z]+(?:[/_=-][a-z]+)++[0-9]*$")
+           r"|abcdefghijklmnop|0123456789|example|^[a-z]+(?:[/_=-][a-z]+)++[0-9]*$"
+           r"|(?-i:^(?:[A-Z]?[a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]))(?:[A-Z][a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]|$)|By|Id|In|Of|On|To)++$)")
 
 _SPAN = "struct<start:bigint,kind:int,end:bigint>"
 
@@ -120,9 +122,9 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED)
+    lettered = string.rlike("[A-Za-z]") & ~string.rlike(ALLOWED)
     limit = F.coalesce(*[F.when(string.rlike(p), F.lit(bits)) for p, bits in CLASSES])
-    return F.when(mixed, peak_entropy(string) >= limit).otherwise(F.lit(False))
+    return F.when(lettered, peak_entropy(string) >= limit).otherwise(F.lit(False))
 
 
 def secret_spans(text: Column) -> Column:

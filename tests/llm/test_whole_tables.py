@@ -180,3 +180,13 @@ def test_random_strings_and_very_long_runs(spark):
     found = {r.doc_id: [(secret_scan.KINDS[s.kind], s.start, s.end) for s in r.spans] for r in docs.select(
         "doc_id", secret_scan.secret_spans(F.col("text")).alias("spans")).collect()}
     assert found == {0: [("entropy", 4, 27)], 1: [], 2: []}
+
+
+def test_random_letters_are_told_from_long_words(spark):
+    # Made-up strings: a random key without digits, a long word, and names joined by capitals.
+    texts = ["key qZkXwLmTnRbVcYdPaGhJ end", "Rechtsschutzversicherungsgesellschaften", "getHTTPResponseFromCustomerById",
+             "AbstractWorkbookSheetFactory", "12345678901234567890123"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(secret_scan.KINDS[s.kind], s.start, s.end) for s in r.spans] for r in docs.select(
+        "doc_id", secret_scan.secret_spans(F.col("text")).alias("spans")).collect() if r.spans}
+    assert found == {0: [("entropy", 4, 24)]}
