@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kobo.llm.text import documents, stored
-from kobo.llm.tokens import encoder, tokenizer_text
+from kobo.llm.tokens import encoder, id_bytes, tokenizer_text
 from kobo.session import ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -141,11 +141,11 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
 
 
 def token_pieces(docs: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS,
-                 tokenizer: str | None = None) -> DataFrame:
+                 tokenizer: str | None = None, width: int = 4) -> DataFrame:
     """The tokens of ``docs`` (doc_id, text) in pieces of at most ``capacity``, stored.
 
-    ``ids`` are little-endian unsigned 32-bit integers and end with ``end_id``. ``part`` and
-    ``place`` number the pieces of each length within their task.
+    ``ids`` are little-endian unsigned integers of ``width`` bytes and end with ``end_id``.
+    ``part`` and ``place`` number the pieces of each length within their task.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -158,10 +158,12 @@ def token_pieces(docs: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS,
             columns = [[] for _ in range(7)]
             for name, ids in zip(batch.column("doc_id").to_pylist(), encoder(spec.value).encode(batch.column("text"))):
                 ids += closing
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    data = ids[at:at + 4 * capacity]
-                    length = len(data) // 4
-                    for column, value in zip(columns, (name, piece, at // 4, length, data, part, seen[length])):
+                if width < 4:
+                    ids = np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+                for piece, at in enumerate(range(0, len(ids), width * capacity)):
+                    data = ids[at:at + width * capacity]
+                    length = len(data) // width
+                    for column, value in zip(columns, (name, piece, at // width, length, data, part, seen[length])):
                         column.append(value)
                     seen[length] += 1
             yield pa.RecordBatch.from_arrays(
@@ -201,11 +203,12 @@ def packed_sequences(docs: DataFrame, end_id: int = 0, capacity: int = SEQUENCE_
                      tokenizer: str | None = None) -> DataFrame:
     """(sequence_id, n_tokens, ids, pieces): sequences ready for training.
 
-    ``ids`` are little-endian unsigned 32-bit integers; ``pieces`` tells which part of which
-    document lies where. A null text is an empty document: its end id alone. Repeated rows are
-    packed each for itself.
+    ``ids`` are little-endian unsigned integers of two bytes, or of four where the tokenizer or
+    ``end_id`` needs them; ``pieces`` tells which part of which document lies where. A null text
+    is an empty document: its end id alone. Repeated rows are packed each for itself.
     """
-    placed = pack(token_pieces(docs, end_id, capacity, tokenizer), capacity)
+    width = id_bytes(tokenizer_text(tokenizer), end_id)
+    placed = pack(token_pieces(docs, end_id, capacity, tokenizer, width), capacity)
     row = F.struct("offset", "length", "doc_id", "piece", "start", "ids")
     joined = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
     ids = F.aggregate("rows", F.lit(b""), lambda all_, r: F.concat(all_, r["ids"]))

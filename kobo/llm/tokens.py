@@ -24,6 +24,13 @@ def tokenizer_text(path: str | None) -> str:
         return file.read()
 
 
+def id_bytes(text: str, *more: int) -> int:
+    """Bytes that hold every id of the tokenizer file ``text`` and the ids ``more``: 2 or 4."""
+    tokenizer = Tokenizer.from_str(text)
+    highest = max([*tokenizer.get_vocab(with_added_tokens=True).values(), *more])
+    return 2 if highest < 1 << 16 else 4
+
+
 #: What may follow a word; it is encoded apart, since the words are many and the marks few.
 MARKS = b".,;:!?"
 

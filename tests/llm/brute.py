@@ -63,9 +63,9 @@ def shingles(text, size=5):
     return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
 
 
-def near_duplicates(rows, percent=85):
+def near_duplicates(rows, percent=85, size=5):
     """{doc_id: (shingles, smallest linked doc_id)} by comparing all pairs."""
-    sets = {doc: shingles(text) for doc, text in rows}
+    sets = {doc: shingles(text, size) for doc, text in rows}
     label = {doc: doc for doc in sets}
 
     def root(doc):

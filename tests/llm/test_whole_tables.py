@@ -35,8 +35,8 @@ def _ids(text, end_id):
     return [VOCABULARY[w] for w in (text or "").split()] + [end_id]
 
 
-def _unpacked(ids):
-    return [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)]
+def _unpacked(ids, width=4):
+    return [int.from_bytes(ids[i:i + width], "little") for i in range(0, len(ids), width)]
 
 
 def test_tokens_come_back_in_document_order(spark, texts, tokenizer, scratch):
@@ -50,12 +50,13 @@ def test_tokens_come_back_in_document_order(spark, texts, tokenizer, scratch):
         before += len(ids)
 
 
-def test_packed_sequences_hold_every_token_once(spark, texts, tokenizer):
+@pytest.mark.parametrize("end_id, width", [(0, 2), (70_000, 4)])
+def test_packed_sequences_hold_every_token_once(spark, texts, tokenizer, end_id, width):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = packing.packed_sequences(docs, end_id=0, capacity=16, tokenizer=tokenizer).collect()
+    found = packing.packed_sequences(docs, end_id=end_id, capacity=16, tokenizer=tokenizer).collect()
     rebuilt = {}
     for row in found:
-        ids, at = _unpacked(row.ids), 0
+        ids, at = _unpacked(row.ids, width), 0
         assert row.n_tokens == len(ids) <= 16
         for piece in row.pieces:
             assert piece.offset == at
@@ -63,7 +64,7 @@ def test_packed_sequences_hold_every_token_once(spark, texts, tokenizer):
             rebuilt.setdefault(piece.doc_id, {})[piece.start] = ids[piece.offset:at]
         assert at == len(ids)
     assert {doc: sum((p[k] for k in sorted(p)), []) for doc, p in rebuilt.items()} \
-        == {i: _ids(t, 0) for i, t in enumerate(texts)}
+        == {i: _ids(t, end_id) for i, t in enumerate(texts)}
     assert packing.packed_sequences(docs.limit(0), tokenizer=tokenizer).count() == 0
 
 
