@@ -21,7 +21,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kobo.llm.text import documents, stored
@@ -34,9 +34,9 @@ NGRAM = 4
 #: at the very limit of similarity differs in all of these with a chance under 0.64^48 = 5e-10.
 BINS = 48
 #: Words of 64 bits in the bitmap that tiles compare; a task comparing sets makes longer ones.
-BITMAP_WORDS = 8
-#: Documents that are compared at once.
-BLOCK = 1000
+BITMAP_WORDS = 32
+#: Documents that are compared at once, and about how many a task takes from small tiles.
+BLOCK, TILE_ROWS = 1000, 20_000
 
 _LONG = 2**64 - 1
 
@@ -173,29 +173,44 @@ def _in_blocks(pairs: DataFrame) -> DataFrame:
                                             F.col("first").alias("rep")))
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether rows ``x`` and ``y`` of a tile can be similar by their sizes and bitmaps."""
-    def only(one: str, other: str) -> Column:
-        return sum((F.bit_count(F.col(f"{one}.bits")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.bits")[i])))
-                    for i in range(BITMAP_WORDS)), F.lit(0))
-
-    most = F.least(F.col("x.n_shingles") - only("x", "y"), F.col("y.n_shingles") - only("y", "x"))
-    return (100 + percent) * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+def _possible(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def possible(group: pa.Table) -> pa.Table:
+        """Pairs that share a tile, aren't in one component and may be similar by sizes and bitmaps."""
+        group = group.sort_by([("tile", "ascending"), ("n_shingles", "ascending")])
+        tile, ids, sizes, component, block = (group[c].to_numpy() for c in ("tile", "rep", "n_shingles", "component", "block"))
+        bits = group["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        lacking = ~bits
+        ends = np.searchsorted(tile, tile, side="right")
+        # Where two blocks of a large tile meet, pairs within one are left to that block's own task.
+        across = group["low"][0].as_py() != group["high"][0].as_py()
+        found = set()
+        for i, end in enumerate(ends):
+            j = np.arange(i + 1, i + 1 + np.searchsorted(sizes[i + 1:end], sizes[i] * 100 // percent, side="right"))
+            j = j[component[j] != component[i]]
+            j = j[block[j] != block[i]] if across else j
+            if len(j):
+                missing = np.bitwise_count(bits[i] & lacking[j]).sum(axis=1, dtype=np.int64)
+                extra = np.bitwise_count(bits[j] & lacking[i]).sum(axis=1, dtype=np.int64)
+                most = np.minimum(sizes[i] - missing, sizes[j] - extra)
+                j = j[(100 + percent) * most >= percent * (sizes[i] + sizes[j])]
+                found.update(zip(np.minimum(ids[i], ids[j]).tolist(), np.maximum(ids[i], ids[j]).tolist()))
+        return pa.table({"first": pa.array([f for f, _ in found], pa.int64()), "rep": pa.array([r for _, r in found], pa.int64())})
+
+    return possible
 
 
 def _still_apart(shared: DataFrame, classes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """(first, rep) pairs that share a tile, may be similar and aren't in one component yet."""
-    placed = shared.join(joined, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    placed = stored(shared.join(joined, "rep", "left").withColumn("component", F.coalesce("component", "rep")), "placed-tiles")
     mixed = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.ceil(F.count("*") / BLOCK).cast("int").alias("n")).where("low < high")
+    bins = placed.count() // TILE_ROWS + 1
     rows = placed.join(mixed.select("tile", "n"), "tile").join(classes.select("rep", "n_shingles", "bits"), "rep")
-    # A large tile is spread: each block of its rows meets all of them in a task of its own.
-    left = rows.withColumn("block", F.pmod(F.xxhash64("rep"), F.col("n")).cast("int"))
-    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    together = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.block") == F.col("y.block"))
-    return left.alias("x").join(right.alias("y"), together & (F.col("x.rep") < F.col("y.rep")) & (
-        F.col("x.component") != F.col("y.component")) & _may_be_similar(percent)) \
-        .select(F.col("x.rep").alias("first"), F.col("y.rep").alias("rep")).distinct()
+    # Small tiles share tasks. A large one is cut into blocks, and each pair of blocks meets in a task.
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("rep"), F.col("n"))).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return rows.select("tile", "rep", "component", "n_shingles", "bits", "block", F.least("block", "with").alias("low"),
+                       F.greatest("block", "with").alias("high"), F.pmod(F.xxhash64("tile"), F.lit(bins)).alias("bin")) \
+        .groupBy("bin", "low", "high").applyInArrow(_possible(percent), "first long, rep long").distinct()
 
 
 def jaccard_join(docs: DataFrame, percent: int = 85, size: int = NGRAM) -> DataFrame:
