@@ -24,7 +24,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from xml.etree import ElementTree as ET
@@ -51,6 +51,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+#: The last day number that spreadsheets know.
+LAST_DAY = 2_958_465
 #: Decoded rows that a task hands on together.
 ROWS_AT_A_TIME = 10_000
 
@@ -240,7 +242,8 @@ def _typed(text: Column, kind: T.DataType, date1904: Column) -> Column:
     if isinstance(kind, T.StringType):
         return text
     if isinstance(kind, T.LongType):
-        return F.coalesce(text.try_cast("bigint"), F.round(as_double).cast("bigint"))
+        # Spreadsheets keep whole numbers as doubles; a fraction is no count and no id.
+        return F.coalesce(text.try_cast("bigint"), F.when(as_double == F.rint(as_double), as_double.try_cast("bigint")))
     if isinstance(kind, T.DoubleType):
         return as_double
     if isinstance(kind, T.BooleanType):
@@ -249,15 +252,17 @@ def _typed(text: Column, kind: T.DataType, date1904: Column) -> Column:
     if isinstance(kind, T.TimestampNTZType):
         epoch = F.when(date1904, F.expr("TIMESTAMP_NTZ '1904-01-01 00:00:00'")) \
             .otherwise(F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'"))
-        seconds = F.round(as_double * 86400).cast("bigint")
-        from_serial = F.timestamp_add("SECOND", seconds, epoch)
+        # Larger day numbers lie beyond the year 9999 and are other numbers, such as 20240815.
+        day = F.when(as_double.between(0, LAST_DAY), as_double)
+        from_serial = F.timestamp_add("SECOND", F.round(day * 86400).cast("bigint"), epoch)
         return F.coalesce(from_serial, F.try_to_timestamp(text).cast("timestamp_ntz"))
     raise TypeError(f"no cell conversion for {kind}")
 
 
-def project_sheet(decoded: DataFrame, table: str) -> DataFrame:
+def project_sheet(decoded: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """One typed table from the decoded rows. For transactions the workbook path and row
-    number fill source_file and source_row; extracted_at is not stored in workbooks."""
+    number fill source_file and source_row; extracted_at is not stored in workbooks.
+    ``keep`` names columns of ``decoded`` to carry along."""
     sheet = SHEET_NAMES[table]
     rows = decoded.where((F.col("sheet_name") == sheet) & F.col("cells").isNotNull())
     columns = []
@@ -270,7 +275,7 @@ def project_sheet(decoded: DataFrame, table: str) -> DataFrame:
         columns += [F.col("file_name").alias("source_file"),
                     F.col("row_num").alias("source_row"),
                     F.lit(None).cast("timestamp_ntz").alias("extracted_at")]
-    return rows.select(*columns)
+    return rows.select(*keep, *columns)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> dict[str, DataFrame]:
@@ -289,6 +294,8 @@ def unfit_values(decoded: DataFrame) -> DataFrame:
     for table, sheet in SHEET_NAMES.items():
         cells = []
         for field in SCHEMAS[table].fields:
+            if table == "transactions" and field.name in EXPORT_COLUMNS:
+                continue
             text = F.col("cells")[field.name]
             unfit = text.isNotNull() & _typed(text, field.dataType, F.col("date1904")).isNull()
             cells.append(F.when(unfit, F.struct(F.lit(field.name).alias("column_name"), text.alias("value"))))
