@@ -11,7 +11,6 @@ same rows again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from kobo.functions.calendar import month_start
 from kobo.operators.versions import current_sales as current_sales_of
 from kobo.operators.versions import drop_exact_copies, latest_versions
 from kobo.session import run_id, work_folder
+from kobo.sources.catalog import MART, made_from, overwrite_partitioned_table, replace_partition
 from kobo.sources.sheets import TRANSACTIONS, Sheets
 from kobo.sources.month_partitions import MonthPartitionedFolder
 
@@ -30,6 +30,7 @@ CURRENT_SALES_COLUMNS = (
     "gross_profit_ngn", "delivery_status", "status", "payment", "extracted_at",
 )
 
+SALES_BY_MONTH = "sales_by_month"
 PARTITIONED_SALES_COLUMNS = (
     "transaction_id", "transaction_date", "product_id", "distributor_id", "salesperson_id",
     "quantity", "revenue_ngn", "transaction_status", "extracted_at",
@@ -139,55 +140,28 @@ def partitioned_sales_rows(transactions: DataFrame) -> DataFrame:
                        month_start("transaction_date").alias("sale_month"))
 
 
-class PartitionedSales:
-    """Current sale lines in a new folder with one plain partition per sale month.
+def write_partitioned_sales(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Replace ``mart.sales_by_month`` by the current sale lines, one partition per sale month.
 
-    Any Parquet reader sees exactly the current rows. Replacing a month removes its files,
-    so only the run that wrote the folder can do it, through this object; a folder that
-    already exists is refused.
+    ``folder`` is where the table's files go. A read filtered to a month skips all other files.
     """
-
-    def __init__(self, spark: SparkSession, transactions: DataFrame, folder: str | None = None):
-        self.spark = spark
-        self.folder = folder or work_folder(spark, "sales_by_month", run_id())
-        partitioned_sales_rows(transactions).hint("rebalance", "sale_month") \
-            .write.mode("errorifexists").partitionBy("sale_month").parquet(self.folder)
-
-    def replace_month(self, transactions: DataFrame, month: str) -> None:
-        """Recompute the month that starts on ``month`` and replace only its partition.
-
-        A rerun after a stop gives the same folder. A month left without rows reads as empty.
-        """
-        first = dt.date.fromisoformat(month)
-        rows = partitioned_sales_rows(transactions).where(F.col("sale_month") == F.lit(first))
-        rows.drop("sale_month").write.mode("overwrite").parquet(
-            os.path.join(self.folder, f"sale_month={first.isoformat()}"))
-
-    def read(self) -> DataFrame:
-        return read_partitioned_sales(self.spark, self.folder)
-
-
-def read_partitioned_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sale lines in ``folder``; a filter on sale_month skips the other months' files."""
-    by_name = {f.name: f for f in TRANSACTIONS.fields}
-    schema = T.StructType([by_name[c] for c in PARTITIONED_SALES_COLUMNS]
-                          + [T.StructField("sale_month", T.DateType())])
-    return spark.read.schema(schema).parquet(folder)
-
-
-def write_partitioned_sales(spark: SparkSession, tables_dir: str,
-                            folder: str | None = None) -> DataFrame:
-    """Write current sale lines to a new folder partitioned by sale month and read it back."""
-    return PartitionedSales(spark, Sheets(spark, tables_dir).transactions, folder).read()
+    rows = partitioned_sales_rows(Sheets(spark, tables_dir).transactions)
+    return spark.table(overwrite_partitioned_table(spark, rows, MART, SALES_BY_MONTH, "sale_month", tables_dir, folder))
 
 
 def replace_month_partition(spark: SparkSession, tables_dir: str, folder: str | None = None,
                             month: str = "2024-08-01") -> DataFrame:
-    """Write the partitioned sales folder, then rebuild one month of it and read all back."""
-    transactions = Sheets(spark, tables_dir).transactions
-    sales = PartitionedSales(spark, transactions, folder)
-    sales.replace_month(transactions, month)
-    return sales.read()
+    """Recompute the month that starts on ``month`` and replace only its partition.
+
+    If the catalog has no such table made from ``tables_dir``, the whole is written first. A month
+    left without rows reads as empty.
+    """
+    if made_from(spark, f"{MART}.{SALES_BY_MONTH}") != tables_dir:
+        write_partitioned_sales(spark, tables_dir, folder)
+    first = dt.date.fromisoformat(month)
+    rows = partitioned_sales_rows(Sheets(spark, tables_dir).transactions).where(F.col("sale_month") == F.lit(first))
+    replace_partition(spark, rows, MART, SALES_BY_MONTH, "sale_month", first)
+    return spark.table(f"{MART}.{SALES_BY_MONTH}")
 
 
 # Expected-result SQL (DuckDB) over the sheet tables, used by the tests.

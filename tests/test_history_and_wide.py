@@ -1,13 +1,13 @@
 """Distributor versions, revenue restatements, the wide sales table and unfit workbook cells."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from kobo.plans import distributor_history as history
-from kobo.plans import restatements, sales_wide
-from kobo.plans.current_state import current_sales
+from kobo.plans import current_state, restatements, sales_wide, table_versions, warehouse
 from kobo.sources.workbooks import DECODED_SCHEMA, project_sheet, unfit_values
 from tests.oracle import assert_matches_sql
 
@@ -76,7 +76,7 @@ def test_wide_sales_keep_every_sale_once(spark, data_root, folder):
     wide = sales_wide.sales_wide(spark, tables)
     assert_matches_sql(wide, tables, sales_wide.SALES_WIDE_SQL)
     total = F.sum(F.col("revenue_ngn").cast("decimal(20,4)"))
-    assert wide.agg(F.count("*"), total).first() == current_sales(spark, tables).agg(F.count("*"), total).first()
+    assert wide.agg(F.count("*"), total).first() == current_state.current_sales(spark, tables).agg(F.count("*"), total).first()
 
 
 def test_cells_that_do_not_fit_become_null_and_are_listed(spark):
@@ -91,3 +91,24 @@ def test_cells_that_do_not_fit_become_null_and_are_listed(spark):
     assert {(r.column_name, r.value) for r in unfit_values(decoded).collect()} == {
         ("quantity", "1e30"), ("quantity", "Infinity"), ("quantity", "2.5"), ("transaction_date", "1e15"),
         ("transaction_date", "20240815"), ("transaction_date", "-1")}
+
+
+def test_only_versions_without_any_reference_are_unused(spark, small_dir, scratch):
+    def unused():
+        return {r.folder for r in table_versions.unused_versions(spark, [f"{scratch}/history"]).collect()}
+
+    def folder(table):
+        return {os.path.dirname(f).replace("file://", "") for f in table.inputFiles()}
+
+    history.distributor_history(spark, small_dir, f"{scratch}/history")
+    first = folder(warehouse.overwrite_products(spark, small_dir))
+    assert not first & unused()
+    months = current_state.replace_month_partition(spark, small_dir)
+    second = folder(warehouse.overwrite_products(spark, small_dir))
+    found = unused()
+    assert first <= found and not second & found
+    assert not any(f.startswith(tuple(found)) for f in folder(months))
+    assert not any(scratch in f for f in found)
+    # What a stopped run left behind is named by no log.
+    spark.range(3).write.parquet(f"{scratch}/history/v00000009-0123456789ab/versions")
+    assert f"{scratch}/history/v00000009-0123456789ab" in unused()

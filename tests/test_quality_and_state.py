@@ -4,7 +4,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kobo.plans import checks, current_state, headers, quality
@@ -70,39 +69,36 @@ def test_upsert_is_idempotent_and_order_free(spark, small_dir, scratch):
     assert_same_rows(table.read().collect(), expected)
 
 
-def test_replace_month_keeps_other_partitions(spark, small_dir, scratch):
-    import glob
-    import os
-
-    from kobo.sources.sheets import Sheets
+def test_months_are_replaced_without_touching_others(spark, small_dir, scratch):
+    expected = duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL)[1]
 
-    t = Sheets(spark, small_dir).transactions
-    sales = current_state.PartitionedSales(spark, t, f"{scratch}/by_month")
-
-    def files():
-        return {p: os.path.getmtime(p) for p in glob.glob(f"{sales.folder}/sale_month=*/*.parquet")
-                if "sale_month=2024-08-01" not in p}
+    def files(sales):
+        return {r.file for r in sales.where("sale_month is null or sale_month != '2024-08-01'")
+                .select(F.input_file_name().alias("file")).distinct().collect()}
 
-    before = files()
     for _ in range(2):
-        sales.replace_month(t, "2024-08-01")
-        assert before and files() == before
-        # An ordinary reader, which knows nothing of how the folder was written.
-        plain = spark.read.parquet(sales.folder)
-        assert_same_rows(plain.collect(), duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL)[1])
-    one_month = sales.read().where("sale_month = '2024-08-01'")
+        sales = current_state.write_partitioned_sales(spark, small_dir, scratch)
+        assert_same_rows(sales.collect(), expected)
+    before = files(sales)
+    assert before and all(scratch in f for f in before)
+    for _ in range(2):
+        sales = current_state.replace_month_partition(spark, small_dir)
+        assert files(sales) == before
+        assert_same_rows(sales.collect(), expected)
+    one_month = sales.where("sale_month = '2024-08-01'")
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         one_month.explain()
     assert "PartitionFilters: [isnotnull(sale_month" in plan.getvalue()
     assert one_month.count() > 0
-    sales.replace_month(t.where("transaction_date < '2024-08-01'"), "2024-08-01")
-    assert one_month.sparkSession.read.parquet(sales.folder).where("sale_month = '2024-08-01'").count() == 0
+    # A month that has no partition yet gets one, without rows.
+    assert_same_rows(current_state.replace_month_partition(spark, small_dir, month="2031-01-01").collect(), expected)
 
 
-def test_partitioned_sales_refuse_an_existing_folder(spark, small_dir, scratch):
-    with pytest.raises(AnalysisException):
-        current_state.write_partitioned_sales(spark, small_dir, folder=scratch)
+def test_a_month_can_be_replaced_where_nothing_was_written(spark, small_dir, scratch):
+    spark.sql("DROP TABLE IF EXISTS mart.sales_by_month")
+    assert_same_rows(current_state.replace_month_partition(spark, small_dir, scratch).collect(),
+                     duckdb_rows(small_dir, current_state.PARTITIONED_SALES_SQL)[1])
 
 
 def test_merge_rewrites_only_touched_months(spark, small_dir, scratch):
