@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kobo.operators.cleaning import RETURNED
 from kobo.plans.warehouse import write_raw_layer
-from kobo.sources.catalog import RAW, overwrite_table
+from kobo.sources.catalog import RAW, STAGING, overwrite_table
 from kobo.sources.sheets import SHEET_NAMES
 from kobo.sources.workbooks import decode_files, decode_folder, typed_sheets, unfit_values
 
@@ -26,6 +26,21 @@ def load_workbook_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     return load_decoded(spark, decode_files(files))
 
 
+def load_workbook_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same from the workbooks table of ``tables_dir``."""
+    return load_workbook_files(spark, spark.read.parquet(f"{tables_dir}/workbooks.parquet"))
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the six typed sheets of the workbooks table as ``staging.sheet_<table>``, as they were typed in.
+
+    Nothing is cleaned or dropped but refused sheets. Returns the sale lines.
+    """
+    sheets = typed_sheets(decode_files(spark.read.parquet(f"{tables_dir}/workbooks.parquet")))
+    stored = {table: overwrite_table(spark, rows, STAGING, f"sheet_{table}") for table, rows in sheets.items()}
+    return spark.table(stored["transactions"])
+
+
 def load_decoded(spark: SparkSession, decoded: DataFrame) -> DataFrame:
     """Replace the six raw tables from decoded workbooks; report on every sheet.
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kobo.plans import distributor_history as history
-from kobo.plans import current_state, restatements, sales_wide, table_versions, warehouse
+from kobo.plans import current_state, restatements, sales_wide, table_versions, warehouse, workbook_load
+from kobo.sources.sheets import SHEET_NAMES
 from kobo.sources.workbooks import DECODED_SCHEMA, project_sheet, unfit_values
 from tests.oracle import assert_matches_sql
 
@@ -112,3 +113,10 @@ def test_only_versions_without_any_reference_are_unused(spark, small_dir, scratc
     # What a stopped run left behind is named by no log.
     spark.range(3).write.parquet(f"{scratch}/history/v00000009-0123456789ab/versions")
     assert f"{scratch}/history/v00000009-0123456789ab" in unused()
+
+
+def test_sheets_are_stored_as_typed_in(spark, small_dir):
+    sales = workbook_load.ingest_workbooks(spark, small_dir)
+    assert {r.transaction_status for r in sales.select("transaction_status").distinct().collect()} >= {"Returned", "Completed"}
+    for table in SHEET_NAMES:
+        assert spark.table(f"staging.sheet_{table}").count() > 0
