@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from kobo.plans import forecast, segments
+from kobo.plans import forecast, segments, target_model
 from kobo.sources.sheets import Sheets
 
 
@@ -57,3 +57,18 @@ def test_every_buyer_gets_a_lasting_segment(spark, small_dir):
     buyers = Sheets(spark, small_dir).current_sales(["distributor_id"], dated_only=False)
     assert set(first) <= {r[0] for r in buyers.select("distributor_id").distinct().collect()} and len(set(first.values())) > 1
     assert first == {r.distributor_id: r.segment for r in segments.distributor_segmentation(spark, small_dir).collect()}
+
+
+def test_proposed_targets_beat_those_of_the_year_before(spark, mid_dir):
+    rows = target_model.described(target_model.monthly_amounts(Sheets(spark, mid_dir)))
+    tried = target_model.held_out(rows).where("last_year_target is not null")
+    ours, repeated, n = tried.agg(F.sum(F.abs(F.col("proposed") - F.col("target"))),
+                                  F.sum(F.abs(F.col("last_year_target") - F.col("target"))), F.count("*")).first()
+    assert n > 80 and ours < repeated
+
+
+def test_next_year_has_a_target_for_each_month(spark, small_dir):
+    found = target_model.target_setting_model(spark, small_dir).collect()
+    people = {r.salesperson_id for r in found}
+    assert {(r.salesperson_id, r.month) for r in found} == {(p, dt.date(2025 + (m > 11), m % 12 + 1, 1)) for p in people for m in range(6, 18)}
+    assert len(found) == 12 * len(people) and all(r.target > 0 for r in found)
