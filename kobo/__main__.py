@@ -17,7 +17,9 @@ MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
            "kobo.plans.insights", "kobo.plans.checks", "kobo.plans.headers",
            "kobo.plans.current_state", "kobo.plans.quality", "kobo.plans.analytics",
            "kobo.plans.sketches", "kobo.plans.territories", "kobo.plans.baskets",
-           "kobo.plans.reports", "kobo.plans.workbook_load",
+           "kobo.plans.reports", "kobo.plans.workbook_load", "kobo.plans.distributor_history",
+           "kobo.plans.restatements", "kobo.plans.sales_wide", "kobo.plans.forecast",
+           "kobo.plans.segments", "kobo.plans.target_model",
            "kobo.streaming.exports")
 
 # A job takes a session and the folder of sheet tables, or of workbooks.
