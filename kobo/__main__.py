@@ -19,7 +19,8 @@ MODULES = ("kobo.plans.loading", "kobo.plans.warehouse", "kobo.plans.marts",
            "kobo.plans.sketches", "kobo.plans.territories", "kobo.plans.baskets",
            "kobo.plans.reports", "kobo.plans.workbook_load", "kobo.plans.distributor_history",
            "kobo.plans.restatements", "kobo.plans.sales_wide", "kobo.plans.forecast",
-           "kobo.plans.segments", "kobo.plans.target_model",
+           "kobo.plans.segments", "kobo.plans.target_model", "kobo.plans.merged_history",
+           "kobo.plans.corrections", "kobo.plans.growth_drivers", "kobo.plans.cross_sell", "kobo.plans.attribution",
            "kobo.streaming.exports")
 
 # A job takes a session and the folder of sheet tables, or of workbooks.
