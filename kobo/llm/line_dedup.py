@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kobo.llm.text import SPACES, ascii_lower, documents, lines, stored, with_text
+from kobo.llm.text import SPACES, ascii_lower, documents, let, lines, stored, with_text
 
 KEY = ["h1", "h2"]
 #: Runs that a level collects before they are merged.
@@ -70,6 +70,27 @@ class LineRuns:
         return self._merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= self.min_docs)
 
 
+def keyed_lines(text: Column) -> Column:
+    """(h1, h2, at, first) of every line that has a key: where it is, and whether no line above is the same."""
+    placed = F.transform(lines(text), lambda line, i: F.struct(line_key(line).alias("key"), i.alias("at")))
+    ordered = F.sort_array(F.filter(placed, lambda p: p["key"].isNotNull()))
+    return let(ordered, lambda same: F.transform(same, lambda p, i: F.struct(
+        p["key"]["h1"].alias("h1"), p["key"]["h2"].alias("h2"), p["at"].alias("at"),
+        (~p["key"].eqNullSafe(F.get(same, i - 1)["key"])).alias("first"))))
+
+
+def without_lines(text: Column, lost: Column) -> Column:
+    """The text without the lines at the places in ``lost``, which ascend; what lies between them is kept."""
+    def kept(all_lines: Column, ends: Column) -> Column:
+        def after_last(i: Column) -> Column:
+            return F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
+
+        return F.flatten(F.transform(ends, lambda end, i: F.slice(all_lines, after_last(i) + 1, end - after_last(i))))
+
+    return F.array_join(let(lines(text), lambda found: let(
+        F.concat(lost, F.array(F.size(found))), lambda ends: kept(found, ends))), "\n")
+
+
 def without_repeated_lines(docs: DataFrame, min_docs: int = 3, batches: int = BATCHES,
                            count: str | None = None) -> DataFrame:
     """``docs`` with repeated lines gone from all but the largest doc_id that holds them.
@@ -77,28 +98,29 @@ def without_repeated_lines(docs: DataFrame, min_docs: int = 3, batches: int = BA
     Lines are compared without outer white space and the case of A to Z; shorter ones than 20
     characters stay. Needs doc_id and text; a null text becomes an empty one. Rows that share a
     doc_id count as documents of their own but keep or lose a line together. A null doc_id is
-    smaller than any other. ``count`` names a column to add: how many lines the row lost.
+    smaller than any other. ``count`` names a column to add: how many lines the row lost. The time
+    grows about as a text does, however many lines it has.
     """
-    found = docs.select("doc_id", F.explode(F.array_distinct(F.transform(lines(F.col("text")), line_key))).alias("key"))
-    keyed = stored(found.where("key is not null").select("doc_id", "key.h1", "key.h2"), "line-keys")
+    # Rows that share a doc_id may differ in text, and so in where their lines are.
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(keyed_lines(F.col("text"))).alias("line"))
+    keyed = stored(found.select("doc_id", "text_hash", "line.*"), "line-keys")
     runs = LineRuns(min_docs)
     for batch in range(batches):
-        runs.add(keyed.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+        runs.add(keyed.where(F.col("first") & (F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)))
 
-    lost = keyed.join(runs.repeated(), KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))) \
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("h1").alias("_lost"))
+    # Once stored, the repeated lines have a known size, and a line that most documents hold can be split between tasks.
+    repeated = stored(runs.repeated(), "repeated-lines")
+    lost = keyed.join(repeated, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))) \
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.sort_array(F.collect_set("at")).alias("_lost"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    joined = docs.select(row.alias("_row")).join(lost, F.col("_row.doc_id").eqNullSafe(F.col("_doc")), "left")
-    kept = F.filter(lines(F.col("_row.text")), lambda line: ~F.coalesce(
-        F.array_contains("_lost", line_key(line)["h1"]), F.lit(False)))
-    # A text that loses nothing is passed on as it is; one that loses every line is empty.
-    left = joined.select("_row", F.when(F.col("_lost").isNotNull(), kept).alias("_kept"))
-    changed = with_text(left.select("_row.*", "_kept", F.col("_row.text").alias("_old")), F.when(
-        F.col("_kept").isNull(), F.coalesce("_old", F.lit(""))).otherwise(F.array_join("_kept", "\n")))
+    joined = docs.select(row.alias("_row")).join(
+        lost, F.col("_row.doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("_row.text") == F.col("_hash")), "left")
+    columns = {c: F.col("_row")[c] for c in docs.columns}
+    columns["text"] = F.when(F.col("_lost").isNull(), F.coalesce("_row.text", F.lit(""))).otherwise(
+        without_lines(F.col("_row.text"), F.col("_lost")))
     if count:
-        fewer = F.size(lines(F.col("_old"))) - F.size("_kept")
-        changed = changed.withColumn(count, F.when(F.col("_kept").isNull(), F.lit(0)).otherwise(fewer).cast("long"))
-    return changed.drop("_kept", "_old")
+        columns[count] = F.coalesce(F.size("_lost"), F.lit(0)).cast("long")
+    return with_text(joined.select(*[value.alias(name) for name, value in columns.items()]), F.col("text"))
 
 
 def lines_kept(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kobo.llm.text import documents, let
+from kobo.llm.text import documents, let, running
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: kind: (pattern, group whose length counts, characters it needs)
@@ -46,38 +46,31 @@ ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|
            r"|abcdefghijklmnop|0123456789|example|^[a-z]+(?:[/_=-][a-z]+)++[0-9]*$"
            r"|(?-i:^(?:[A-Z]?[a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]))(?:[A-Z][a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]|$)|By|Id|In|Of|On|To)++$)")
 
-_SPAN = "struct<start:bigint,kind:int,end:bigint>"
+_SPAN = "struct<start:bigint,kind:int,end:bigint,string:string>"
 
 
-def _matches(text: Column, kind: int, pattern: str, keep) -> Column:
-    """Spans of the pattern's matches for which ``keep(match number, match)`` holds.
+def _matches(text: Column, kind: int, pattern: str) -> Column:
+    """Spans (start, kind, end, string) of the pattern's matches.
 
     The pieces between matches and the matches themselves alternate, so their lengths add up to
     positions.
     """
-    pieces = F.transform(F.split(text, pattern, -1), lambda s: F.char_length(s))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.char_length(pair["match"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(pair["keep"], F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    kept = keep(found)
-    rows = F.zip_with(F.zip_with(pieces, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))), kept,
-                      lambda r, k: F.struct(r["gap"].alias("gap"), r["match"].alias("match"), k.alias("keep")))
-    return F.aggregate(F.filter(rows, lambda r: r["match"].isNotNull()), start, step, lambda s: s["spans"])
+    pairs = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(
+        match.alias("string"), (F.char_length(gap) + F.char_length(match)).cast("long").alias("length")))
+    # After the last match only a piece of text is left.
+    pairs = F.filter(pairs, lambda p: p["string"].isNotNull())
+    ends = running(F.transform(pairs, lambda p: p["length"]), lambda a, b: a + b)
+    return F.zip_with(pairs, ends, lambda p, end: F.struct(
+        (end - F.char_length(p["string"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["string"].alias("string")))
 
 
 def _known(text: Column, name: str) -> Column:
     pattern, group, least = KNOWN[name]
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    spans = _matches(text, KINDS.index(name), pattern,
-                     lambda _: F.transform(counted, lambda s: F.char_length(s) >= least))
-    return F.when(text.rlike(HINTS[name]), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    spans = F.zip_with(_matches(text, KINDS.index(name), pattern), counted,
+                       lambda span, s: F.when(F.char_length(s) >= least, span))
+    return F.when(text.rlike(HINTS[name]), F.array_compact(spans)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def peak_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -131,19 +124,32 @@ def secret_spans(text: Column) -> Column:
     """Spans (start, kind, end) of secrets, by start and then kind, as an array.
 
     Positions count code points, ``end`` is exclusive and ``kind`` indexes KINDS. A null text
-    has none. A random string is reported only where no known format overlaps it.
+    has none. A random string is reported only where no known format overlaps it. The time grows
+    about as a text does, also if it is one long list of digests.
     """
     text = F.coalesce(text, F.lit(""))
     known = F.concat(*[_known(text, name) for name in KNOWN])
-    random = F.when(text.rlike(CANDIDATE), _matches(
-        text, KINDS.index("entropy"), CANDIDATE, lambda found: F.transform(found, looks_random))) \
+    candidates = F.when(text.rlike(CANDIDATE), _matches(text, KINDS.index("entropy"), CANDIDATE)) \
         .otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    def merged(base: Column) -> Column:
-        new = F.filter(random, lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-        return F.sort_array(F.concat(base, new))
+    def is_known(span: Column) -> Column:
+        return span["kind"] < len(KNOWN)
+
+    def secret(spans: Column) -> Column:
+        """Candidates don't overlap each other, so one meets a known format only if such a span before it
+        reaches into it or the very next one starts within it."""
+        reach = running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest)
+
+        def met(ends: Column, span: Column, i: Column) -> Column:
+            after = F.get(spans, i + 1)
+            return (F.get(ends, i) > span["start"]) | F.coalesce(is_known(after) & (after["start"] < span["end"]), F.lit(False))
+
+        return let(reach, lambda ends: F.filter(
+            spans, lambda s, i: is_known(s) | (~met(ends, s, i) & looks_random(s["string"]))))
 
-    return let(known, merged)
+    spans = let(F.sort_array(F.concat(known, candidates)), lambda all_: F.when(
+        F.exists(all_, lambda s: ~is_known(s)), secret(all_)).otherwise(all_))
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:

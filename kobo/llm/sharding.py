@@ -16,6 +16,8 @@ from kobo.llm.text import documents, stored
 from kobo.session import run_id, work_folder
 
 SHARD_BYTES = 1 << 26
+#: Full shards that one task writes about; half full ones are twice as many.
+SHARDS_A_TASK = 4
 #: Bits below which addresses are counted before the directory is built.
 SPARE_BITS = 4
 
@@ -86,7 +88,10 @@ def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> Data
     placed = split_by_size(rows, limit).select("_row.*", "shard", "shard_depth", "shard_bytes")
     # A folder's name can't be empty, and bits alone would be read as a number.
     parts = placed.withColumn("part", F.concat(F.lit("s"), "shard"))
-    parts.repartition("part").write.partitionBy("part").option("compression", "zstd").parquet(folder)
+    # The tasks grow with the table, so none has to write more than a few shards.
+    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / limit / SHARDS_A_TASK))
+    parts.repartition(tasks, "part").write.partitionBy("part").option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 

@@ -45,6 +45,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every element combined with all before it, as running sums or maxima are.
+
+    Each pass combines elements twice as far apart as the last, so n elements take log2 n passes. A fold that
+    appends to an array would copy it n times.
+    """
+    distances = F.array(*[F.lit(1 << k) for k in range(31)])
+
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.filter(distances, lambda d: d < F.size(array)), array, lambda done, d: F.transform(
+            done, lambda v, i: F.when(i >= d, combine(F.get(done, i - d), v)).otherwise(v)))
+
+    return let(values, scan)
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")
