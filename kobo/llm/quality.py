@@ -1,8 +1,9 @@
 """Reject low-quality documents with a cascade of rules.
 
 A document is rejected as soon as one rule fails, so the order of the rules decides how much
-work the others are spared, not who is kept. On a sample, each rule's cost is timed and its
-rejections are counted; rules that reject most for their cost run first.
+work the others are spared, not who is kept. On a sample of the whole table, each rule's cost is
+timed and its rejections are counted. The rule that rejects most for its cost runs first, then
+the one that rejects most of what is left for its cost, and so on.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from kobo.llm.text import documents, let, lines, removed, words
 
-#: Rows on which rules are timed. More rows sharpen the order; they never change the result.
-SAMPLE_ROWS = 1000
+#: Rows, about, on which rules are timed. More rows sharpen the order; they never change the result.
+SAMPLE_ROWS = 2000
+#: Timed runs of a rule; the fastest counts, since only other work can make a run slower.
+RUNS = 3
 
 SYMBOLS = r"[#*$%&|<>]+"
 
@@ -85,19 +88,44 @@ BASE_RULES = (few_words(), repetitive())
 STYLE_RULES = (symbol_heavy(), shouting(), copied_lines())
 
 
+def _seconds(sample: DataFrame, condition: Column) -> float:
+    """The fastest of a few runs over the sample, after one that compiles the condition."""
+    def run() -> float:
+        began = time.perf_counter()
+        sample.where(condition).count()
+        return time.perf_counter() - began
+
+    run()
+    return min(run() for _ in range(RUNS))
+
+
 def order_by_yield(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules, most rejections per second first, as measured on a sample of ``docs``."""
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).sample(0.5, seed=5).limit(sample_rows).cache()
+    """The rules, most rejections per second first, as measured on a sample of ``docs``.
+
+    A rule is judged by what the rules before it let pass. What a job without a rule takes is no cost of the rule.
+    """
+    rows = docs.count()
+    if not rows:
+        return list(rules)
+    # In one partition, a job is a single task and its time nearly all the rule's.
+    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")) \
+        .sample(min(1.0, sample_rows / rows), seed=5).repartition(1).cache()
     try:
-        rows = sample.count()
-        measured = []
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects(F.col("text"))).count()
-            measured.append(((rejected + 1) / (rows + 2) / (time.perf_counter() - began), rule))
+        text = F.col("text")
+        verdicts = sample.groupBy(*[rule.rejects(text).alias(rule.name) for rule in rules]).count().collect()
+        idle = _seconds(sample, F.char_length(text) < 0)
+        cost = {rule.name: max(_seconds(sample, rule.rejects(text)) - idle, 1e-4) for rule in rules}
     finally:
         sample.unpersist()
-    return [rule for _, rule in sorted(measured, key=lambda m: -m[0])]
+
+    ordered, left = [], list(rules)
+    while left:
+        # One more rejection for every rule: among those that reject nothing, the cheapest comes first.
+        best = max(left, key=lambda rule: (1 + sum(v["count"] for v in verdicts if v[rule.name])) / cost[rule.name])
+        verdicts = [v for v in verdicts if not v[best.name]]
+        ordered.append(best)
+        left.remove(best)
+    return ordered
 
 
 def rejected_by(text: Column, rules: Sequence[Rule]) -> Column:

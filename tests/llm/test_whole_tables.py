@@ -174,6 +174,19 @@ def test_rule_order_never_changes_who_is_kept(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_rules_run_by_what_they_reject_for_their_cost(spark):
+    texts = [" ".join(f"w{i * j % 997}" for j in range(1500)) + "!" * (i % 2) for i in range(400)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    odd = quality.Rule("odd", lambda text: text.endswith("!"))
+    costly = quality.Rule("costly", lambda text: text.endswith("!") & (quality.repeated_words(quality.words(text)) >= 0)
+                          | (quality.repeated_words(quality.words(text)) < 0))
+    even = quality.Rule("even", lambda text: ~text.endswith("!") & (F.char_length(F.regexp_replace(text, "[0-9]", "")) > 0))
+    for rules in ([odd, costly, even], [costly, even, odd]):
+        # Once the odd ones are gone, the costly rule has nothing left to reject.
+        assert [r.name for r in quality.order_by_yield(docs, rules)] == ["odd", "even", "costly"]
+    assert quality.order_by_yield(docs.limit(0), [costly, odd]) == [costly, odd]
+
+
 def test_random_strings_and_very_long_runs(spark):
     # Made-up strings: a random key, an identifier in words, and a run far longer than any key.
     texts = ["key q7Zk2Xw9Lm4Tn8Rb5Vc1Yd6 end", "see some-module/with_words-and-marks12 there", "ab-" * 20_000 + "c1"]
