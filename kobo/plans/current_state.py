@@ -96,27 +96,31 @@ def incremental_load_transactions(spark: SparkSession, tables_dir: str,
                                   max_commits: int | None = None) -> DataFrame:
     """Load export workbooks into the current-state table, resuming after a stop.
 
-    Workbooks not yet committed are taken in ascending file name, ``files_per_commit`` at a
-    time; each group is merged and committed atomically, so every workbook's rows commit all
-    or nothing and a rerun skips committed workbooks. ``max_commits`` stops early, which is
-    how a partial run is simulated. A run with no new workbooks changes nothing.
+    Workbooks not yet committed are taken in ascending file name. Each group of them is merged and
+    committed atomically, so every workbook's rows commit all or nothing and a rerun skips committed
+    workbooks. A merge costs as much as the table is large, so a group has as many workbooks as are
+    committed already, ``files_per_commit`` at least: the table is rewritten a few times, however many
+    workbooks there are. ``max_commits`` stops early, which is how a partial run is simulated. A run
+    with no new workbooks changes nothing.
     """
     table = CurrentStateTable(spark, _state_folder(spark, "incremental_state", state_root))
     transactions = Sheets(spark, tables_dir).transactions
+    committed = table.committed_units().withColumnRenamed("unit", "source_file")
     pending = (
-        transactions.select("source_file").distinct()
-        .join(table.committed_units().withColumnRenamed("unit", "source_file"),
-              "source_file", "left_anti")
+        transactions.select("source_file").where("source_file is not null").distinct()
+        .join(committed, "source_file", "left_anti")
         .orderBy("source_file")
     )
     # Only workbook names reach the driver, never their rows.
     names = [r["source_file"] for r in pending.collect()]
-    commits = 0
-    for start in range(0, len(names), files_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = names[start:start + files_per_commit]
-        table.merge(transactions.where(F.col("source_file").isin(group)), group)
+    start, done, commits = 0, committed.count(), 0
+    while start < len(names) and (max_commits is None or commits < max_commits):
+        group = names[start:start + max(files_per_commit, done + start)]
+        # The range lets the scan pass over files and row groups that hold none of these workbooks.
+        rows = transactions.where(F.col("source_file").between(group[0], group[-1])) \
+            .join(F.broadcast(spark.createDataFrame([(n,) for n in group], "source_file string")), "source_file", "left_semi")
+        table.merge(rows, group)
+        start += len(group)
         commits += 1
     return table.read()
 

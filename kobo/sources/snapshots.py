@@ -74,7 +74,8 @@ class SnapshotTable:
 
     def has_units(self, units: list[str]) -> bool:
         """Whether every one of ``units`` is committed."""
-        return self.committed_units().where(F.col("unit").isin(units)).count() == len(set(units))
+        asked = self.spark.createDataFrame([(u,) for u in set(units)], "unit string")
+        return self.committed_units().join(asked, "unit", "left_semi").count() == len(set(units))
 
     def commit(self, rows: DataFrame | dict[str, DataFrame], units: list[str] | None = None) -> int:
         """Write ``rows`` (or several named parts) as the next snapshot, then record the units

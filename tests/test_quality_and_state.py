@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kobo.plans import checks, current_state, headers, quality
+from tests.fixtures import edge_tables
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_rows
 
 CASES = [
@@ -55,6 +56,16 @@ def test_incremental_load_resumes_after_stops(spark, mid_dir, scratch):
     assert_same_rows(again.collect(), expected)
 
 
+def test_many_workbooks_need_few_commits(spark, scratch):
+    edge_tables(spark, scratch)
+    t = spark.read.parquet(f"{scratch}/transactions.parquet")
+    t.withColumn("source_file", F.col("transaction_id")).write.parquet(f"{scratch}/apart/transactions.parquet")
+    loaded = current_state.incremental_load_transactions(spark, f"{scratch}/apart", state_root=f"{scratch}/state", files_per_commit=1)
+    assert {r.transaction_id for r in loaded.collect()} == {f"X{i}" for i in range(1, 11)}
+    log = current_state.CurrentStateTable(spark, f"{scratch}/state").folder.manifest.log()
+    assert sorted(r["count"] for r in log.groupBy("version").count().collect()) == [1, 1, 2, 2, 4]
+
+
 def test_upsert_is_idempotent_and_order_free(spark, small_dir, scratch):
     from kobo.sources.sheets import Sheets
 
