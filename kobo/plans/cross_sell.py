@@ -32,14 +32,29 @@ def product_similarity(bought: DataFrame) -> DataFrame:
 
 
 def candidates(bought: DataFrame, offered: DataFrame, k: int = CANDIDATES) -> DataFrame:
-    """The ``k`` best of the ``offered`` products for each distributor in ``bought`` (distinct distributor_id, product_id)."""
-    similar = product_similarity(bought).join(offered.select(F.col("product_id").alias("other_id")), "other_id")
-    # As decimals the similarities add up to the same score in any order, so ties stay ties.
-    scores = bought.join(similar, "product_id").groupBy("distributor_id", F.col("other_id").alias("product_id")).agg(
-        F.round(F.sum(F.col("similarity").cast("decimal(18,16)")), 6).cast("double").alias("score"))
-    new = scores.where("score > 0").join(bought, ["distributor_id", "product_id"], "left_anti")
+    """The ``k`` best of the ``offered`` products for each distributor in ``bought`` (distinct distributor_id, product_id).
+
+    Each task scores whole distributors against a copy of the similarities, which the catalogue bounds, so
+    that only purchases are shuffled and none of the far more numerous scores.
+    """
+    # Purchases are small next to the work they make, so their partitions must not be merged by size.
+    tasks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = bought.repartition(tasks, "distributor_id")
+    similar = product_similarity(bought).withColumn("own", F.lit(False))
+    # A product paired with itself marks what the distributor has bought already.
+    own = bought.select("product_id").distinct().select(
+        "product_id", F.col("product_id").alias("other_id"), F.lit(0.0).alias("similarity"), F.lit(True).alias("own"))
+    similar = similar.unionByName(own).join(offered.select(F.col("product_id").alias("other_id")), "other_id")
+    # Whole numbers add up to the same score in any order, so ties stay ties. Sixteen digits are summed in two halves.
+    half = 10 ** 8
+    exact = (F.col("similarity").cast("decimal(18,16)") * F.lit(half).cast("decimal(9,0)"))
+    similar = similar.select("product_id", "other_id", "own", F.floor(exact).cast("long").alias("high"),
+                             ((exact - F.floor(exact)) * half).cast("long").alias("low"))
+    total = F.sum("high").cast("decimal(19,0)") / half + F.sum("low").cast("decimal(19,0)") / half / half
+    scores = bought.join(F.broadcast(similar), "product_id").groupBy("distributor_id", F.col("other_id").alias("product_id")).agg(
+        F.round(total, 6).cast("double").alias("score"), F.max("own").alias("own"))
     best = Window.partitionBy("distributor_id").orderBy(F.desc("score"), "product_id")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+    return scores.where("score > 0 and not own").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("distributor_id", "rank", "product_id", "score")
 
 

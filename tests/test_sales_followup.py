@@ -1,6 +1,9 @@
 """Corrections, growth drivers, cross-selling, suggested distributors and merged workbooks."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,15 @@ def test_candidates_by_hand(spark):
     assert [tuple(r) for r in found] == [(1, 1, 3, 0.707107), (2, 1, 2, 0.707107)]
 
 
+def test_scores_of_candidates_are_not_shuffled(spark):
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "distributor_id long, product_id long")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        cross_sell.candidates(bought, bought.select("product_id").distinct()).explain()
+    assert "Exchange hashpartitioning(distributor_id" in plan.getvalue()
+    assert not re.search(r"Exchange hashpartitioning\(distributor_id#\w+, \w+_id#", plan.getvalue())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_suggestions_are_no_worse_than_the_usual_distributor(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
