@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kobo.functions.calendar import month_start
 from kobo.functions.values import money
+from kobo.session import checkpoint_root
 from kobo.sources.sheets import Sheets
 
 KEY = ["salesperson_id", "month"]
@@ -82,7 +83,9 @@ def target_setting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``error`` is the mean absolute error on the last twelve months, held out, as a share of their targets,
     and ``last_year_error`` that of repeating the target of the year before.
     """
-    rows = described(monthly_amounts(Sheets(spark, tables_dir)))
+    checkpoint_root(spark)
+    # Both models and the error read these rows several times: a few for each salesperson and month, stored once.
+    rows = described(monthly_amounts(Sheets(spark, tables_dir))).checkpoint()
 
     def error(guess: str) -> Column:
         return F.sum(F.abs(F.col(guess) - F.col("target"))) / F.sum("target")

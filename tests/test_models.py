@@ -72,3 +72,8 @@ def test_next_year_has_a_target_for_each_month(spark, small_dir):
     people = {r.salesperson_id for r in found}
     assert {(r.salesperson_id, r.month) for r in found} == {(p, dt.date(2025 + (m > 11), m % 12 + 1, 1)) for p in people for m in range(6, 18)}
     assert len(found) == 12 * len(people) and all(r.target > 0 for r in found)
+
+
+def test_sales_are_read_once_for_all_models(spark, small_dir):
+    found = target_model.target_setting_model(spark, small_dir)
+    assert not [f for f in found.inputFiles() if "transactions" in f] and found.count() > 0
