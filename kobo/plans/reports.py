@@ -9,6 +9,7 @@ every report over that stored table, writing each report as Parquet beside it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ REPORTS = {
     "salesperson_target_gap": a.salesperson_target_gap,
 }
 
+#: Reports that are computed at the same time.
+AT_ONCE = 4
+
 
 def daily_reports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write every report under a new folder ``out_root``; returns report_name and row_count
@@ -51,14 +55,17 @@ def daily_reports(spark: SparkSession, tables_dir: str, out_root: str | None = N
         .parquet(current_path)
     stored = spark.read.parquet(current_path)
     prepared = PreparedSheets(spark, tables_dir, stored)
-    counts = []
-    for name, report in REPORTS.items():
-        rows = report(spark, tables_dir, sheets=prepared)
+
+    def written(name: str) -> DataFrame:
+        rows = REPORTS[name](spark, tables_dir, sheets=prepared)
         path = os.path.join(out_root, name)
         rows.write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.schema(rows.schema).parquet(path)
-                      .agg(F.count("*").alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
+        return spark.read.schema(rows.schema).parquet(path).agg(F.count("*").alias("row_count")) \
+            .select(F.lit(name).alias("report_name"), "row_count")
+
+    # A report's last small tasks leave most cores idle, which the next reports then use.
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        counts = list(pool.map(written, REPORTS))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

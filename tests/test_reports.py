@@ -1,6 +1,7 @@
 """The shared daily run gives the same reports as running them one by one."""
 
 import os
+import threading
 
 import pytest
 
@@ -19,3 +20,15 @@ def test_daily_reports_match_single_reports(spark, request, folder, scratch):
                  "delivery_backlog"):
         stored = spark.read.parquet(os.path.join(out, name)).collect()
         assert_same_rows(stored, duckdb_rows(tables_dir, getattr(a, name.upper() + "_SQL"))[1])
+
+
+def test_reports_are_computed_at_the_same_time(spark, small_dir, scratch, monkeypatch):
+    both = threading.Barrier(2)
+
+    def report(spark, tables_dir, sheets):
+        both.wait(timeout=60)
+        return sheets.products.limit(2)
+
+    monkeypatch.setattr(reports, "REPORTS", {"first": report, "second": report})
+    found = reports.daily_reports(spark, small_dir, f"{scratch}/reports").collect()
+    assert [tuple(r) for r in found] == [("first", 2), ("second", 2)]
